@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NULL_DOUBLE = F.lit(None).cast("double")
 
 
 def _col(c: Column | str) -> Column:
@@ -20,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 def clean(c: Column | str) -> Column:
     """The value as a double, with NaN turned into NULL."""
-    return F.nanvl(_col(c).cast("double"), _NULL_DOUBLE)
+    return F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))
 
 
 def is_usable(c: Column | str) -> Column:

@@ -1,14 +1,18 @@
 """Pearson correlations: pairs, label screens and the full matrix.
 
-All correlations come from Spark's co-moment aggregates (``regr_sxy``,
-``regr_sxx``, ``regr_syy``), which update centred sums one row at a time and
-merge partial results exactly, so they are numerically stable and run with
-map-side partial aggregation. Rows are expanded to one row per (variable,
-variable) pair with ``inline`` inside the scan's pipeline and aggregated per
-pair: the expanded rows are never materialised or shuffled, only one small
-state per pair and partition is. This keeps generated code small however many
-variables there are (one aggregate with hundreds of columns compiles slowly),
-and the work grows linearly with rows.
+Pairs and label screens come from Spark's co-moment aggregates
+(``regr_sxy``, ``regr_sxx``, ``regr_syy``), which update centred sums one row
+at a time and merge partial results exactly, so they are numerically stable
+and run with map-side partial aggregation. Rows are expanded to one row per
+(feature, label) pair with ``inline`` inside the scan's pipeline and
+aggregated per pair: the expanded rows are never materialised or shuffled,
+only one small state per pair and partition is. Each pair drops its own
+incomplete rows (pairwise deletion).
+
+The full matrix uses listwise deletion and MLlib's ``Correlation``, which
+accumulates the Gram matrix of the rows with BLAS in one tree aggregation:
+the cost per row is one symmetric rank-one update instead of hundreds of
+aggregate expressions, and only a k x k state crosses the network.
 
 An undefined correlation (fewer than two rows, or a side without variance)
 is NULL; values are clipped to [-1, 1] against rounding.
@@ -16,6 +20,10 @@ is NULL; values are clipped to [-1, 1] against rounding.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +41,12 @@ def _prepared(c: str, nulls: str) -> Column:
     return clean(F.col(f"`{c}`"))
 
 
-def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]], nulls: str = PAIRWISE) -> DataFrame:
-    """One row per pair: ``(feature_x, feature_y, n, corr)``."""
+def pearson_stats(df: DataFrame, pairs: list[tuple[str, str]], nulls: str = PAIRWISE) -> DataFrame:
+    """Co-moment sums per pair: ``(feature_x, feature_y, n, sxy, sxx, syy, nan)``.
+
+    This is the mergeable state of a correlation: it also runs as a streaming
+    aggregation, where it is updated as rows arrive.
+    """
     cols = sorted({c for p in pairs for c in p})
     prepared = df.select(*[_prepared(c, nulls).alias(c) for c in cols])
     pair_rows = F.array(
@@ -49,19 +61,28 @@ def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]], nulls: str = PAIRWI
         ]
     )
     long = prepared.select(F.inline(pair_rows))
-    stats = long.groupBy("feature_x", "feature_y").agg(
+    return long.groupBy("feature_x", "feature_y").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxy("y", "x").alias("sxy"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
-        F.max(F.when(F.isnan("x") | F.isnan("y"), F.lit(1)).otherwise(F.lit(0))).alias("_nan"),
+        F.max(F.when(F.isnan("x") | F.isnan("y"), F.lit(1)).otherwise(F.lit(0))).alias("nan"),
     )
+
+
+def correlation_from_stats(stats: DataFrame, nulls: str = PAIRWISE) -> DataFrame:
+    """Pearson's r from :func:`pearson_stats`: ``(feature_x, feature_y, n, corr)``."""
     corr = pearson_from_moments(F.col("sxy"), F.col("sxx"), F.col("syy"))
     if nulls == ZERO:
-        corr = F.when(F.col("_nan") == 0, corr)
+        corr = F.when(F.col("nan") == 0, corr)
     return stats.select("feature_x", "feature_y", "n", F.when(F.col("n") >= 2, corr).alias("corr"))
 
 
+def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]], nulls: str = PAIRWISE) -> DataFrame:
+    """One row per pair: ``(feature_x, feature_y, n, corr)``."""
+    return correlation_from_stats(pearson_stats(df, pairs, nulls), nulls)
+
+
 def pearson(df: DataFrame, x: str, y: str, nulls: str = PAIRWISE) -> DataFrame:
     """Pearson correlation of two columns: one row ``(corr)``.
 
@@ -94,28 +115,29 @@ def correlation_matrix(df: DataFrame, cols=None) -> DataFrame:
     """All-pairs Pearson correlation over listwise-complete rows.
 
     Rows with a NULL or NaN in any of ``cols`` are dropped first, so every
-    cell uses the same rows. Output: ``(feature_x, feature_y, corr)``, one row
-    per ordered pair; each unordered pair is computed once and mirrored. The
-    diagonal is 1 and an undefined cell is NULL, also on an empty table.
+    cell uses the same rows. The matrix comes from MLlib's ``Correlation``:
+    one tree aggregation of the column sums and the Gram matrix, whose size is
+    fixed by the column count, then a 30 x 30 array on the driver. Output:
+    ``(feature_x, feature_y, corr)``, one row per ordered pair. The diagonal
+    is 1; an undefined cell (a constant column, or under two rows) is NULL.
     """
     variables = list(VARIABLES if cols is None else cols)
-    complete = df.filter(all_usable(variables))
-    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1 :]]
-    stats = _pair_stats(complete, pairs).select(F.col("feature_x").alias("_a"), F.col("feature_y").alias("_b"), "corr")
-    pos = {v: i for i, v in enumerate(variables)}
-    grid = [
-        (x, y, *(sorted((x, y), key=pos.__getitem__)))
-        for x in variables
-        for y in variables
+    spark = df.sparkSession
+    complete = df.filter(all_usable(variables)).select(*[F.col(f"`{v}`").cast("double").alias(v) for v in variables])
+    k = len(variables)
+    values = [[None] * k for _ in range(k)]
+    # A covariance needs two rows; reading until two are found is cheap.
+    if complete.limit(2).count() >= 2:
+        vectors = VectorAssembler(inputCols=variables, outputCol="_v").transform(complete).select("_v")
+        matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
+        for i in range(k):
+            for j in range(k):
+                v = float(matrix[i][j])
+                values[i][j] = None if math.isnan(v) else max(-1.0, min(1.0, v))
+    rows = [
+        (variables[i], variables[j], 1.0 if i == j else values[i][j]) for i in range(k) for j in range(k)
     ]
-    cells = df.sparkSession.createDataFrame(grid, "feature_x string, feature_y string, _a string, _b string")
-    # One statistics row per unordered pair: a size fixed by the column count.
-    joined = cells.join(F.broadcast(stats), ["_a", "_b"], "left")
-    return joined.select(
-        "feature_x",
-        "feature_y",
-        F.when(F.col("feature_x") == F.col("feature_y"), F.lit(1.0)).otherwise(F.col("corr")).alias("corr"),
-    )
+    return spark.createDataFrame(rows, "feature_x string, feature_y string, corr double")
 
 
 def to_wide(cells: DataFrame, cols=None, key: str = "feature") -> DataFrame:
