@@ -6,15 +6,15 @@ import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
+for folder in (ROOT, ROOT / "tests"):
+    if str(folder) not in sys.path:
+        sys.path.insert(0, str(folder))
 
-TABLES = ["card_txn", "txn_csv_lines", "txn_scores", "model_terms", "corr_saved"]
+from helpers import duck_for
 
 
 def data_root() -> Path:
@@ -50,16 +50,6 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
-def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = folder / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def data_dir(request) -> str:
     """Each small data folder in turn: a scale sample and the folder of odd rows."""

@@ -5,6 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 from decimal import Decimal
+from pathlib import Path
+
+import duckdb
+
+TABLES = ["card_txn", "txn_csv_lines", "txn_scores", "model_terms", "corr_saved"]
 
 DIGITS = 6
 
@@ -63,3 +68,14 @@ def assert_matches_sql(spark_df, duck, sql: str) -> None:
     rows = result.fetchall()
     assert [c.lower() for c in spark_df.columns] == [n.lower() for n in names], (spark_df.columns, names)
     assert_same_rows(spark_df, rows)
+
+
+def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view per table of ``folder``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = Path(folder) / f"{name}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
