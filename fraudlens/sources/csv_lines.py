@@ -22,7 +22,7 @@ quarantine and the per-file summary are projections of that one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.schema import FEATURES, ID, LABEL
@@ -62,10 +62,8 @@ _UNQUOTE = (
 )
 
 
-def _field(fields: Column, header: Column, name: str) -> Column:
-    """The field under ``name`` in this line's header, NULL if the header lacks it."""
-    pos = F.array_position(header, F.lit(name))
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+def _names_sql(names) -> str:
+    return "array(" + ", ".join(f"'{n}'" for n in names) + ")"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -77,64 +75,72 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``Amount``, ``Class`` (NULL unless ``kind = 'row'``).
 
     The headers (one row per file) are joined back by file name; adaptive
-    execution broadcasts them when they are small and otherwise splits a
-    file that holds many lines across tasks.
+    execution broadcasts them when they are small and otherwise shuffles
+    both sides by file. The fields of a line are picked by header name with
+    one ``transform`` and the features checked with one ``forall``, so the
+    generated code stays small however many columns a file has.
     """
     body = F.regexp_replace(F.col("line"), "\r$", "")
     staged = lines.select("file_name", "line_no", "line", body.alias("body"))
-    trimmed = F.expr(_TRIM.format(arr=_QUOTE_AWARE_SPLIT))
-    staged = staged.withColumn("_trimmed", trimmed)
+    staged = staged.withColumn("_trimmed", F.expr(_TRIM.format(arr=_QUOTE_AWARE_SPLIT)))
 
     headers = staged.filter(F.col("line_no") == 1).select(
         "file_name", F.expr(_TRIM.format(arr="split(body, ',', -1)")).alias("_header")
     )
     joined = staged.join(headers, on="file_name", how="left")
+    joined = joined.withColumn("_fields", F.expr(_UNQUOTE.format(arr="_trimmed")))
 
-    fields = F.expr(_UNQUOTE.format(arr="_trimmed"))
-    joined = joined.withColumn("_fields", fields)
-    f = F.col("_fields")
-    h = F.col("_header")
+    # Values by header name, in the order id, V1..V28, Amount, Class; NULL
+    # when the header lacks the name.
+    names = [ID, *FEATURES, LABEL]
+    picked = F.expr(
+        f"transform({_names_sql(names)}, n -> get(_fields, array_position(_header, n) - 1))"
+    )
+    joined = joined.withColumn("_vals", picked)
+    vals = F.col("_vals")
+    raw_id = vals.getItem(0)
+    raw_class = vals.getItem(len(names) - 1)
+    raw_features = F.slice(vals, 2, len(FEATURES))
 
-    raw = {name: _field(f, h, name) for name in [ID, *FEATURES, LABEL]}
-    id_ok = raw[ID].rlike(_WHOLE) & raw[ID].try_cast("bigint").isNotNull()
+    id_ok = raw_id.rlike(_WHOLE) & raw_id.try_cast("bigint").isNotNull()
     class_ok = (
-        raw[LABEL].isNull()
-        | (raw[LABEL] == "")
-        | (raw[LABEL].rlike(_WHOLE) & raw[LABEL].try_cast("int").isNotNull())
+        raw_class.isNull()
+        | (raw_class == "")
+        | (raw_class.rlike(_WHOLE) & raw_class.try_cast("int").isNotNull())
     )
-    feature_ok = [
-        raw[c].isNull() | (raw[c] == "") | (raw[c] == "NaN") | raw[c].rlike(_DECIMAL) for c in FEATURES
-    ]
-    all_ok = id_ok & class_ok
-    for ok in feature_ok:
-        all_ok = all_ok & ok
-
+    features_ok = F.forall(
+        raw_features,
+        lambda x: x.isNull() | (x == "") | (x == "NaN") | x.rlike(_DECIMAL),
+    )
+    h = F.col("_header")
+    f = F.col("_fields")
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.trim(F.col("body"), F.lit(" \t\r\n")) == "", F.lit(BLANK))
         .when(F.col("_trimmed") == h, F.lit(HEADER_COPY))
         .when(h.isNull() | (F.size(f) != F.size(h)), F.lit(FIELD_COUNT))
-        .when(~all_ok, F.lit(BAD_VALUE))
+        .when(~(id_ok & class_ok & features_ok), F.lit(BAD_VALUE))
         .otherwise(F.lit(ROW))
     )
-    joined = joined.withColumn("kind", kind)
-    is_row = F.col("kind") == ROW
-
-    def number(c: str) -> Column:
-        v = raw[c]
-        return F.when(is_row & (v != ""), F.when(v == "NaN", F.lit(float("nan"))).otherwise(v.try_cast("double")))
-
-    typed = [F.when(is_row, raw[ID].try_cast("bigint")).alias(ID)]
-    typed += [number(c).alias(c) for c in FEATURES]
-    typed += [F.when(is_row & (raw[LABEL] != ""), raw[LABEL].try_cast("int")).alias(LABEL)]
-    return joined.select(
+    numbers = F.transform(
+        raw_features,
+        lambda x: F.when(x == "NaN", F.lit(float("nan"))).when(x != "", x.try_cast("double")),
+    )
+    classified = joined.select(
         "file_name",
         "line_no",
         "line",
-        "kind",
+        kind.alias("kind"),
         F.size(h).cast("int").alias("header_cols"),
-        *typed,
+        raw_id.alias("_id"),
+        raw_class.alias("_class"),
+        numbers.alias("_numbers"),
     )
+    is_row = F.col("kind") == ROW
+    typed = [F.when(is_row, F.col("_id").try_cast("bigint")).alias(ID)]
+    typed += [F.when(is_row, F.col("_numbers").getItem(i)).alias(c) for i, c in enumerate(FEATURES)]
+    typed += [F.when(is_row & (F.col("_class") != ""), F.col("_class").try_cast("int")).alias(LABEL)]
+    return classified.select("file_name", "line_no", "line", "kind", "header_cols", *typed)
 
 
 def parsed_rows(classified: DataFrame) -> DataFrame:
