@@ -72,7 +72,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Input columns: ``file_name``, ``line_no``, ``line``. Output: the input
     columns plus ``kind`` (header, blank, header_copy, row, field_count,
     bad_value), ``header_cols`` and the typed columns ``id``, ``V1``..``V28``,
-    ``Amount``, ``Class`` (NULL unless ``kind = 'row'``).
+    ``Amount``, ``Class``, which hold the parsed values where ``kind`` is
+    ``row``.
 
     The headers (one row per file) are joined back by file name; adaptive
     execution broadcasts them when they are small and otherwise shuffles
@@ -83,20 +84,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), "\r$", "")
     staged = lines.select("file_name", "line_no", "line", body.alias("body"))
     staged = staged.withColumn("_trimmed", F.expr(_TRIM.format(arr=_QUOTE_AWARE_SPLIT)))
+    # Unquoting before the join keeps it a column of its own: the join stops
+    # Spark from inlining it into every later use.
+    staged = staged.withColumn("_fields", F.expr(_UNQUOTE.format(arr="_trimmed")))
 
+    # Per file, once: the header and the 0-based field position of each of
+    # id, V1..V28, Amount, Class (-1 when the header lacks the name).
+    names = [ID, *FEATURES, LABEL]
     headers = staged.filter(F.col("line_no") == 1).select(
         "file_name", F.expr(_TRIM.format(arr="split(body, ',', -1)")).alias("_header")
     )
-    joined = staged.join(headers, on="file_name", how="left")
-    joined = joined.withColumn("_fields", F.expr(_UNQUOTE.format(arr="_trimmed")))
-
-    # Values by header name, in the order id, V1..V28, Amount, Class; NULL
-    # when the header lacks the name.
-    names = [ID, *FEATURES, LABEL]
-    picked = F.expr(
-        f"transform({_names_sql(names)}, n -> get(_fields, array_position(_header, n) - 1))"
+    headers = headers.withColumn(
+        "_pos", F.expr(f"transform({_names_sql(names)}, n -> array_position(_header, n) - 1)")
     )
-    joined = joined.withColumn("_vals", picked)
+    joined = staged.join(headers, on="file_name", how="left")
+    joined = joined.withColumn("_vals", F.expr("transform(_pos, p -> get(_fields, CAST(p AS INT)))"))
     vals = F.col("_vals")
     raw_id = vals.getItem(0)
     raw_class = vals.getItem(len(names) - 1)
@@ -136,10 +138,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         raw_class.alias("_class"),
         numbers.alias("_numbers"),
     )
-    is_row = F.col("kind") == ROW
-    typed = [F.when(is_row, F.col("_id").try_cast("bigint")).alias(ID)]
-    typed += [F.when(is_row, F.col("_numbers").getItem(i)).alias(c) for i, c in enumerate(FEATURES)]
-    typed += [F.when(is_row & (F.col("_class") != ""), F.col("_class").try_cast("int")).alias(LABEL)]
+    # Typed values are read for every line; they are meaningful where kind is
+    # 'row', which is the only place parsed_rows takes them from. Keeping them
+    # free of ``kind`` lets Spark evaluate the classification once per line.
+    typed = [F.col("_id").try_cast("bigint").alias(ID)]
+    typed += [F.col("_numbers").getItem(i).alias(c) for i, c in enumerate(FEATURES)]
+    typed += [F.when(F.col("_class") != "", F.col("_class").try_cast("int")).alias(LABEL)]
     return classified.select("file_name", "line_no", "line", "kind", "header_cols", *typed)
 
 
