@@ -36,19 +36,20 @@ def score_cut_points(
 ) -> list[float]:
     """Ascending cut points that split the non-NULL scores into balanced buckets.
 
-    Returns an empty list when one bucket is enough. One aggregate job with
-    partial aggregation; the result is bounded by ``max_buckets``.
+    Returns an empty list when one bucket is enough. A count comes first; the
+    quantile sketch runs only when several buckets are needed. Both are
+    aggregates with partial aggregation, and at most ``max_buckets - 1``
+    numbers reach the driver.
     """
-    probs = [i / max_buckets for i in range(1, max_buckets)]
     s = F.col(score)
-    row = df.agg(F.count(s).alias("n"), F.percentile_approx(s, probs, 10_000).alias("q")).first()
-    n, quantiles = row["n"], row["q"] or []
+    n = df.agg(F.count(s).alias("n")).first()["n"]
     buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets <= 1 or not quantiles:
+    if buckets <= 1:
         return []
-    step = len(probs) + 1
-    picked = [quantiles[(k * step) // buckets - 1] for k in range(1, buckets)]
-    return sorted({float(q) for q in picked if q is not None and not math.isnan(q)})
+    # Only inputs that need several buckets pay for the quantile sketch.
+    probs = [k / buckets for k in range(1, buckets)]
+    quantiles = df.agg(F.percentile_approx(s, probs, 10_000).alias("q")).first()["q"] or []
+    return sorted({float(q) for q in quantiles if q is not None and not math.isnan(q)})
 
 
 def _count_at_or_below(s: Column, cuts: list[float], lo: int, hi: int) -> Column:

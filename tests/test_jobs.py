@@ -113,3 +113,23 @@ def test_pearson_laws(spark, data_dir):
     assert a == pytest.approx(b, abs=1e-12) and a == pytest.approx(c, abs=1e-9)
     assert -1.0 <= a <= 1.0 and not math.isnan(a)
     assert profiling.target_correlations_all(spark, data_dir).count() == len(FEATURES)
+
+
+def test_bucketed_running_totals_equal_single_bucket(spark):
+    from fraudlens.operators.cumulative import score_cut_points
+
+    rng = np.random.default_rng(11)
+    score = np.round(rng.normal(size=5000), 2)
+    score[:1500] = 0.25
+    y = (rng.random(5000) < 0.3).astype(int)
+    groups = np.where(rng.random(5000) < 0.4, "big", "small")
+    df = spark.createDataFrame(
+        [(str(g), float(s), int(c)) for g, s, c in zip(groups, score, y)], "run_id string, margin double, Class int"
+    )
+    cuts = score_cut_points(df, "margin", rows_per_bucket=400)
+    assert len(cuts) >= 5 and cuts == sorted(cuts)
+    one = op.roc_curve(df, group_cols=["run_id"], cuts=[]).collect()
+    many = op.roc_curve(df, group_cols=["run_id"], cuts=cuts)
+    assert_same_rows(many, one)
+    auc_one = op.roc_auc(df, group_cols=["run_id"], cuts=[]).collect()
+    assert_same_rows(op.roc_auc(df, group_cols=["run_id"], cuts=cuts), auc_one)
