@@ -59,13 +59,14 @@ def _changed(c: str) -> Column:
 def version_conflicts(df: DataFrame, key: str = ID, load_ts: str = "load_ts") -> DataFrame:
     """Keys delivered in more than one version, with what changed.
 
-    A version is a distinct row. The table is hash-partitioned by key once;
-    both the de-duplication (grouping by every column) and the per-key
-    aggregate then run without another shuffle. A key spreads its rows over
-    one task only, which is fine for a transaction id.
+    A version is a distinct row. Copies collapse first, in an aggregate by
+    every column that combines them on the map side; the per-key aggregate
+    then sees one row per version and also combines partially before its
+    shuffle. A key delivered many times over (a third of the table, say)
+    therefore never reaches one task as raw rows.
     """
     cols = df.columns
-    versions = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(key)
         .agg(
