@@ -22,6 +22,7 @@ from fraudlens.sources import (
     parsed_rows,
     quarantine,
     read_parquet,
+    read_text_lines,
     write_parquet,
 )
 from fraudlens.tables import CARD_TXN, CSV_LINES, load
@@ -114,3 +115,12 @@ def ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
 def ingest_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Phase 1 on the CSV exports of ``data_dir``: stage, quarantine, profile."""
     return ingest(spark, _lines(spark, data_dir), out_dir or run_dir(spark, "ingest"))
+
+
+def ingest_exports(spark: SparkSession, exports: str, out_dir: str) -> DataFrame:
+    """Phase 1 on CSV export files in storage (a path or glob Spark can read).
+
+    Files are read as numbered lines, split across tasks like any text input,
+    and then staged, quarantined and profiled as :func:`ingest` does.
+    """
+    return ingest(spark, read_text_lines(spark, exports), out_dir)

@@ -194,7 +194,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     order, the per-split counts (one small row per split) are accumulated in
     file-offset order, and each line adds its split's offset.
     """
-    raw = spark.read.text(path).select(
+    # Lines end at a line feed only, so a carriage return stays part of its
+    # line as stored.
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
