@@ -31,6 +31,7 @@ from fraudlens.operators.sampling import SAMPLE_SALT
 from fraudlens.schema import FEATURES, ID, INTERCEPT, LABEL
 from fraudlens.session import run_dir
 from fraudlens.sources import read_parquet, write_parquet
+from fraudlens.sources.snapshots import ensure_replaceable
 from fraudlens.tables import CARD_TXN, load
 
 FRACTION = 0.05
@@ -49,6 +50,7 @@ def prepare_model_data(df: DataFrame, fraction: float = FRACTION, seed: int = SE
 
 def write_model_data(model_data: DataFrame, path: str) -> None:
     """Write the train and test parts to ``path/split=train`` and ``path/split=test``."""
+    ensure_replaceable(model_data.sparkSession, path)
     model_data.write.mode("overwrite").partitionBy("split").parquet(path)
 
 

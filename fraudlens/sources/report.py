@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudlens.sources.snapshots import ensure_replaceable
+
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write a small table as one headed CSV file in the folder ``path``.
@@ -13,8 +15,10 @@ def write_report(df: DataFrame, path: str) -> None:
     Earlier content of the folder is replaced. The rows go through one final
     task, so use this only for results sized by features or classes, never for
     data-sized tables. ``repartition(1)`` is used instead of ``coalesce(1)``
-    so that the work upstream keeps its parallelism.
+    so that the work upstream keeps its parallelism. A folder that is not an
+    earlier Spark output is never replaced.
     """
+    ensure_replaceable(df.sparkSession, path)
     (
         df.repartition(1)
         .write.mode("overwrite")

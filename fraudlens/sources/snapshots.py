@@ -37,6 +37,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that is not an earlier Spark output.
+
+    Replacing is allowed when ``path`` does not exist, holds a committed
+    output (a ``_SUCCESS`` marker), or holds only hidden entries (the
+    ``_temporary`` folder of a failed write). Anything else may be someone
+    else's data, so it raises instead of deleting it.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return
+    if not fs.getFileStatus(hpath).isDirectory():
+        raise ValueError(f"refusing to replace {path}: it is a file, not an output folder")
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    if "_SUCCESS" in names or all(n.startswith(("_", ".")) for n in names):
+        return
+    raise ValueError(f"refusing to replace {path}: it is not the output of an earlier write")
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={int(version):08d}"
 
@@ -69,6 +88,7 @@ def is_committed(spark: SparkSession, root: str, version: int) -> bool:
 def write_version(df: DataFrame, root: str, version: int) -> str:
     """Write ``df`` as version ``version`` of the table, replacing a failed attempt."""
     path = version_path(root, version)
+    ensure_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return path
 

@@ -22,6 +22,7 @@ from fraudlens.operators.quality import latest_versions
 from fraudlens.schema import ID
 from fraudlens.sources.snapshots import (
     current_version,
+    ensure_replaceable,
     is_committed,
     path_exists,
     read_current,
@@ -38,6 +39,7 @@ def batch_path(root: str, batch: int) -> str:
 
 def write_batch(df: DataFrame, root: str, batch: int) -> None:
     """Write one unit of work to its own folder, replacing an earlier attempt."""
+    ensure_replaceable(df.sparkSession, batch_path(root, batch))
     df.write.mode("overwrite").parquet(batch_path(root, batch))
 
 

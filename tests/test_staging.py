@@ -57,3 +57,23 @@ def test_file_ingest_resumes_after_a_stop(spark, data_dir, tmp_path):
     assert staging.append_new_files(spark, txn, table, log) is None
     got = staging.read_appended(spark, table, log, STAGED_SCHEMA)
     assert _rows(got) == _rows(txn)
+
+
+def test_sinks_never_replace_a_foreign_folder(spark, tmp_path):
+    import pytest
+
+    from fraudlens.sources import write_parquet, write_report
+
+    foreign = tmp_path / "notes"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not a table")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError, match="refusing to replace"):
+        write_parquet(df, str(foreign))
+    with pytest.raises(ValueError, match="refusing to replace"):
+        write_report(df, str(foreign))
+    assert (foreign / "keep.txt").read_text() == "not a table"
+    out = str(tmp_path / "table")
+    write_parquet(df, out)
+    write_parquet(df, out)
+    assert spark.read.parquet(out).count() == 1
