@@ -228,5 +228,5 @@ def reference_recipe(spark: SparkSession, staged: DataFrame, fraction: float = F
 
 
 def reference_recipe_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The experiment run the way the original study ran it."""
+    """The experiment with seeded per-partition sampling, a seeded random split and 1000-bin AUC."""
     return reference_recipe(spark, load(spark, data_dir, CARD_TXN))
