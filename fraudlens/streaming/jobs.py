@@ -102,7 +102,9 @@ def dedup_ingest(stream: DataFrame, staged: str, checkpoint: str, trigger=None)
     """Append rows, dropping exact copies of a row already seen, however late.
 
     Copies are rows equal in every column. The rows seen so far are kept in
-    the query's state store (keyed by the whole row), with no time limit.
+    the query's state store (keyed by the whole row), with no time limit, so
+    the state grows with the distinct rows: run it with the RocksDB state
+    store provider on a cluster.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

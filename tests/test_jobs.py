@@ -133,3 +133,14 @@ def test_bucketed_running_totals_equal_single_bucket(spark):
     assert_same_rows(many, one)
     auc_one = op.roc_auc(df, group_cols=["run_id"], cuts=[]).collect()
     assert_same_rows(op.roc_auc(df, group_cols=["run_id"], cuts=cuts), auc_one)
+
+
+def test_matrix_is_stable_for_large_means(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=3000)
+    y = 0.5 * x + rng.normal(size=3000)
+    df = spark.createDataFrame(
+        [(float(a + 1e9), float(b - 1e9)) for a, b in zip(x, y)], "a double, b double"
+    )
+    got = {(r["feature_x"], r["feature_y"]): r["corr"] for r in op.correlation_matrix(df, ["a", "b"]).collect()}
+    assert got[("a", "b")] == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-6)
