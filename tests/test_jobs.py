@@ -144,3 +144,11 @@ def test_matrix_is_stable_for_large_means(spark):
     )
     got = {(r["feature_x"], r["feature_y"]): r["corr"] for r in op.correlation_matrix(df, ["a", "b"]).collect()}
     assert got[("a", "b")] == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-6)
+
+
+def test_saved_matrix_round_trips_through_a_csv_report(spark, data_dir, out):
+    from fraudlens.sources import matrix_from_table, read_matrix, write_report
+
+    saved = load(spark, data_dir, "corr_saved")
+    write_report(saved, out)
+    assert_same_rows(read_matrix(spark, out), matrix_from_table(saved).collect())
