@@ -52,3 +52,19 @@ def test_ingest_from_files_equals_ingest_from_lines(spark, data_dir, tmp_path):
     from_files = ingest.ingest_exports(spark, str(root), str(tmp_path / "a")).collect()
     from_lines = ingest.ingest_profile(spark, data_dir, str(tmp_path / "b"))
     assert_same_rows(from_lines, from_files)
+
+
+def test_read_csv_infers_types_or_takes_a_schema(spark, tmp_path):
+    from fraudlens.schema import TRANSACTION_SCHEMA
+    from fraudlens.sources import read_csv
+
+    header = ",".join(f.name for f in TRANSACTION_SCHEMA.fields)
+    rows = [",".join(["7"] + ["0.25"] * 29 + ["1"]), ",".join(["8"] + ["-1.5"] * 29 + ["0"])]
+    path = tmp_path / "export.csv"
+    path.write_text(header + "\n" + "\n".join(rows) + "\n")
+    inferred = read_csv(spark, str(path))
+    types = dict(inferred.dtypes)
+    assert types["id"] == "int" and types["V1"] == "double" and types["Class"] == "int"
+    typed = read_csv(spark, str(path), TRANSACTION_SCHEMA)
+    assert typed.schema == TRANSACTION_SCHEMA
+    assert sorted((r["id"], r["Amount"], r["Class"]) for r in typed.collect()) == [(7, 0.25, 1), (8, -1.5, 0)]
