@@ -169,7 +169,10 @@ def keep_fraction_sweep(
     """The experiment repeated over fraud keep-fractions.
 
     Usable rows and their sampling uniform are staged once; each fraction
-    then thins that table, so the raw table is read a single time.
+    then thins that table, so the raw table is read a single time. A
+    fraction whose thinned or training rows lack a class has no model: its
+    row keeps ``n_pos_train`` and has NULL metrics, and the other fractions
+    still run.
     """
     base = out_dir or run_dir(spark, "sweep")
     txn = load(spark, data_dir, CARD_TXN)
@@ -179,13 +182,21 @@ def keep_fraction_sweep(
     rows = []
     for i, f in enumerate(fractions):
         thinned = staged.filter((F.col(LABEL) == 0) | ((F.col(LABEL) == 1) & (F.col("_u") < F.lit(f)))).drop("_u")
-        weighted = op.split(op.with_class_weights(thinned, LABEL), (0.8, 0.2), SEED, ID)
+        parts = op.split(thinned, (0.8, 0.2), SEED, ID)
+        # At most four (split, class) rows.
+        counts = {
+            (r["split"], r[LABEL]): r["n"]
+            for r in parts.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        n_pos_train = int(counts.get(("train", 1), 0))
+        if not counts.get(("train", 0)) or not n_pos_train:
+            rows.append((float(f), n_pos_train, None, None, None, None))
+            continue
         data_path = f"{base}/f{i}/model_data"
-        write_model_data(weighted, data_path)
+        write_model_data(op.split(op.with_class_weights(thinned, LABEL), (0.8, 0.2), SEED, ID), data_path)
         result = run_experiment(spark, staged, f"{base}/f{i}", f, SEED, model_data_path=data_path)
-        n_pos_train = read_part(spark, data_path, "train").filter(F.col(LABEL) == 1).count()
         m = result.metrics.first()
-        rows.append((float(f), int(n_pos_train), *[None if m[k] is None else float(m[k]) for k in METRICS]))
+        rows.append((float(f), n_pos_train, *[None if m[k] is None else float(m[k]) for k in METRICS]))
     return spark.createDataFrame(
         rows,
         "fraction double, n_pos_train bigint, auc double, f1 double, precision double, recall double",

@@ -146,3 +146,11 @@ def test_evaluate_agrees_with_brute_force(spark):
     assert got["auc"] == pytest.approx(exact_auc(score, y), abs=1e-12)
     assert got["recall"] == pytest.approx(((score > 0).astype(int) == y).mean(), abs=1e-12)
     assert math.isclose(evaluate(df).first()["auc"], got["auc"], abs_tol=1e-12)
+
+
+def test_sweep_keeps_a_row_for_a_fraction_without_fraud(spark):
+    sweep = {r["fraction"]: r for r in experiment.keep_fraction_sweep(spark, str(data_root() / "sf0.001")).collect()}
+    assert len(sweep) == 7
+    for row in sweep.values():
+        if row["n_pos_train"] == 0:
+            assert row["auc"] is None and row["f1"] is None
