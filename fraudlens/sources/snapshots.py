@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -33,7 +34,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -45,7 +46,7 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
     ``_temporary`` folder of a failed write). Anything else may be someone
     else's data, so it raises instead of deleting it.
     """
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return
     if not fs.getFileStatus(hpath).isDirectory():
@@ -62,7 +63,7 @@ def version_path(root: str, version: int) -> str:
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, ascending."""
-    fs, hpath = _fs_and_path(spark, root)
+    fs, hpath = file_system(spark, root)
     if not fs.exists(hpath):
         return []
     found = []
@@ -80,7 +81,7 @@ def current_version(spark: SparkSession, root: str) -> int | None:
 
 
 def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    fs, _ = _fs_and_path(spark, root)
+    fs, _ = file_system(spark, root)
     jvm = spark.sparkContext._jvm
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, version) + "/_SUCCESS")))
 

@@ -10,19 +10,25 @@ Two write patterns cover every incremental job in the library:
 * **Merge into a snapshot.** Tables keyed by id are kept as versioned
   snapshots (:mod:`fraudlens.sources.snapshots`); a merge writes the next
   version from the current one and the new records.
+* **Merge on read.** A stream that keeps the latest row per id appends each
+  micro-batch's records to a change log, so a batch costs what the batch
+  holds, not what the table holds. Readers take the latest row per key over
+  the last snapshot and the changes after it; a compaction folds the changes
+  into a new snapshot now and then.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fraudlens.operators.quality import latest_versions
 from fraudlens.schema import ID
 from fraudlens.sources.snapshots import (
     current_version,
     ensure_replaceable,
+    file_system,
     is_committed,
     path_exists,
     read_current,
@@ -93,3 +99,76 @@ def read_snapshot(spark: SparkSession, root: str, schema: StructType | str) -> D
     schema = as_struct(spark, schema)
     current = read_current(spark, root, schema)
     return spark.createDataFrame([], schema) if current is None else current
+
+
+CHANGES = "changes"
+SNAPSHOT = "snapshot"
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed batch folders under ``root``, ascending."""
+    fs, hpath = file_system(spark, root)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH_COL}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def append_changes(df: DataFrame, table: str, batch: int) -> None:
+    """Append one batch of records to the change log of a merge-on-read table."""
+    write_batch(df, f"{table.rstrip('/')}/{CHANGES}", batch)
+
+
+def _rows_since_snapshot(spark: SparkSession, table: str, schema: StructType):
+    root = table.rstrip("/")
+    snap = current_version(spark, f"{root}/{SNAPSHOT}")
+    first = 0 if snap is None else snap
+    batches = [b for b in committed_batches(spark, f"{root}/{CHANGES}") if b >= first]
+    parts = [] if snap is None else [read_version(spark, f"{root}/{SNAPSHOT}", snap, schema)]
+    if batches:
+        with_batch = StructType(schema.fields + [StructField(BATCH_COL, IntegerType())])
+        changes = read_batches(spark, f"{root}/{CHANGES}", with_batch).filter(F.col(BATCH_COL).isin(batches))
+        parts.append(changes.drop(BATCH_COL))
+    return parts, batches
+
+
+def read_latest(
+    spark: SparkSession, table: str, schema: StructType | str, key: str = ID, order: str = "load_ts"
+) -> DataFrame:
+    """The latest row per key of a merge-on-read table.
+
+    Snapshot version ``v`` holds every change batch below ``v``; the batches
+    from ``v`` on are merged in at read time with one aggregate by key.
+    """
+    schema = as_struct(spark, schema)
+    parts, _ = _rows_since_snapshot(spark, table, schema)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return latest_versions(rows, key, order)
+
+
+def compact_latest(
+    spark: SparkSession, table: str, schema: StructType | str, key: str = ID, order: str = "load_ts"
+) -> int | None:
+    """Fold the committed change batches into a new snapshot; return its version.
+
+    The new version is one past the last batch it holds, so a reader skips
+    exactly the batches it contains. Running it again changes nothing.
+    """
+    schema = as_struct(spark, schema)
+    parts, batches = _rows_since_snapshot(spark, table, schema)
+    if not batches:
+        return None
+    target = batches[-1] + 1
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    write_version(latest_versions(rows, key, order), f"{table.rstrip('/')}/{SNAPSHOT}", target)
+    return target

@@ -25,7 +25,7 @@ from fraudlens.operators.quality import row_problem
 from fraudlens.schema import FEATURES, ID, LABEL, PROFILE_FEATURES
 from fraudlens.sources.csv_lines import classify_lines, parsed_rows, quarantine
 from fraudlens.sources.snapshots import is_committed, write_version
-from fraudlens.sources.staged import merge_latest, write_batch
+from fraudlens.sources.staged import append_changes, compact_latest, merge_latest, write_batch
 from fraudlens.streaming.sources import file_lines
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -83,17 +83,31 @@ def csv_ingest(files: DataFrame, staged: str, quarantined: str, checkpoint: str,
     return _start(files, "csv_ingest", checkpoint, handle, trigger)
 
 
-def latest_version(stream: DataFrame, table: str, checkpoint: str, key: str = ID, order: str = "load_ts",
-                   trigger=None) -> StreamingQuery:
-    """Keep ``table`` holding each key's latest loaded row, merged per micro-batch.
-
-    Batch ``b`` writes snapshot version ``b + 1``; a replayed batch finds its
-    version committed and skips. A record older than the stored version never
-    replaces it, whatever order records arrive in.
+def latest_version(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    key: str = ID,
+    order: str = "load_ts",
+    compact_every: int = 50,
+    trigger=None,
+) -> StreamingQuery:
+    """Keep ``table`` holding each key's latest loaded row, merged on read.
+
+    Each micro-batch appends its records to the table's change log under its
+    batch id, so a batch writes what it holds, not the whole table, and a
+    replayed batch rewrites the same folder. Every ``compact_every`` batches
+    the changes are folded into a new snapshot. Read the table with
+    :func:`fraudlens.sources.staged.read_latest`: the latest row per key,
+    where a record older than the stored one never wins, whatever order
+    records arrive in.
     """
+    schema = stream.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table, batch, key, order, version=batch_id + 1)
+        append_changes(batch, table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest(batch.sparkSession, table, schema, key, order)
 
     return _start(stream, "latest_version", checkpoint, handle, trigger)
 

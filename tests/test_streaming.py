@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fraudlens import operators as op
 from fraudlens.plans import ingest, profiling
 from fraudlens.schema import PARSED_CSV_SCHEMA, STAGED_SCHEMA
-from fraudlens.sources.staged import read_batches, read_snapshot
+from fraudlens.sources.staged import compact_latest, read_batches, read_latest, read_snapshot
 from fraudlens.streaming import jobs
 from fraudlens.streaming.sources import csv_export_files, landed_transactions
 from fraudlens.tables import CARD_TXN, load
@@ -48,7 +48,7 @@ def test_latest_version_and_counts(spark, data_dir, tmp_path):
     two_sittings(spark, data_dir, f"{base}/b", lambda s: jobs.class_counts(s, f"{base}/n", f"{base}/c2"))
     two_sittings(spark, data_dir, f"{base}/c", lambda s: jobs.target_correlations(s, f"{base}/r", f"{base}/c3"))
     txn = load(spark, data_dir, CARD_TXN)
-    assert_same_rows(read_snapshot(spark, f"{base}/t", STAGED_SCHEMA), op.latest_versions(txn).collect())
+    assert_same_rows(read_latest(spark, f"{base}/t", STAGED_SCHEMA), op.latest_versions(txn).collect())
     assert_same_rows(read_snapshot(spark, f"{base}/n", "Class int, n bigint"),
                      profiling.class_distribution(spark, data_dir).collect())
     assert_same_rows(read_snapshot(spark, f"{base}/r", "feature string, corr double"),
@@ -109,3 +109,14 @@ def test_hourly_counts_drop_late_rows(spark, tmp_path):
     jobs.run(jobs.hourly_class_counts(stream, f"{base}/h", f"{base}/ckpt"))
     got = read_snapshot(spark, f"{base}/h", "window_start timestamp, n_neg bigint, n_pos bigint, n_other bigint")
     assert [(r["n_neg"], r["n_pos"], r["n_other"]) for r in got.collect()] == [(1, 1, 1)]
+
+
+def test_latest_version_compacts_without_changing_the_table(spark, data_dir, tmp_path):
+    base = str(tmp_path)
+    two_sittings(
+        spark, data_dir, f"{base}/a", lambda s: jobs.latest_version(s, f"{base}/t", f"{base}/c", compact_every=1)
+    )
+    want = op.latest_versions(load(spark, data_dir, CARD_TXN)).collect()
+    assert_same_rows(read_latest(spark, f"{base}/t", STAGED_SCHEMA), want)
+    assert compact_latest(spark, f"{base}/t", STAGED_SCHEMA) is None
+    assert_same_rows(read_latest(spark, f"{base}/t", STAGED_SCHEMA), want)
