@@ -4,8 +4,9 @@
 and corrected versions of a record land later. Two staging jobs keep a clean
 table from it.
 
-* :func:`stage_upsert` merges records into a snapshot table keyed by id,
-  keeping each id's latest loaded version.
+* :func:`stage_upsert` merges records into a table keyed by id, keeping
+  each id's latest loaded version; merges append to a change log that is
+  compacted into snapshots now and then.
 * :func:`incremental_file_ingest` appends landed files to a staged table,
   each file exactly once, with a log of the files already appended so that a
   restarted run resumes where the last one stopped.
@@ -19,16 +20,43 @@ from pyspark.sql import types as T
 
 from fraudlens.schema import ID, STAGED_SCHEMA
 from fraudlens.session import run_dir
-from fraudlens.sources.staged import BATCH_COL, merge_latest, read_batches, read_snapshot, write_batch
+from fraudlens.sources.staged import (
+    BATCH_COL,
+    CHANGES,
+    append_changes,
+    committed_batches,
+    compact_latest,
+    read_batches,
+    read_latest,
+    write_batch,
+)
 from fraudlens.tables import CARD_TXN, load
 
 FILE_COL = "src_file"
 
 
-def upsert(spark: SparkSession, root: str, updates: DataFrame, key: str = ID, order: str = "load_ts") -> DataFrame:
-    """Merge ``updates`` into the snapshot table at ``root`` and return the new snapshot."""
-    merge_latest(spark, root, updates, key, order)
-    return read_snapshot(spark, root, updates.schema)
+def upsert(
+    spark: SparkSession,
+    root: str,
+    updates: DataFrame,
+    key: str = ID,
+    order: str = "load_ts",
+    compact_every: int = 10,
+) -> DataFrame:
+    """Merge ``updates`` into the table at ``root`` and return the table.
+
+    The records are appended as the next batch of the table's change log, so
+    a merge writes what the updates hold; every ``compact_every`` batches the
+    log is folded into a new snapshot. The table read back holds each key's
+    latest row by ``order``: applying records again, in other batches or in
+    another order gives the same table.
+    """
+    done = committed_batches(spark, f"{root.rstrip('/')}/{CHANGES}")
+    batch = done[-1] + 1 if done else 0
+    append_changes(updates, root, batch)
+    if compact_every and (batch + 1) % compact_every == 0:
+        compact_latest(spark, root, updates.schema, key, order)
+    return read_latest(spark, root, updates.schema, key, order)
 
 
 def stage_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,16 +18,14 @@ def _rows(df):
 def test_upsert_is_idempotent_and_order_free(spark, data_dir, tmp_path):
     txn = load(spark, data_dir, CARD_TXN)
     once = str(tmp_path / "once")
-    staging.upsert(spark, once, txn)
-    first = _rows(read_snapshot(spark, once, STAGED_SCHEMA))
-    staging.upsert(spark, once, txn)
-    assert _rows(read_snapshot(spark, once, STAGED_SCHEMA)) == first
+    first = _rows(staging.upsert(spark, once, txn))
+    assert _rows(staging.upsert(spark, once, txn)) == first
+    assert _rows(staging.upsert(spark, once, txn, compact_every=1)) == first
 
     batched = str(tmp_path / "batched")
     days = sorted(r[0] for r in txn.select(F.to_date("load_ts")).distinct().collect())
     for day in reversed(days):
-        staging.upsert(spark, batched, txn.filter(F.to_date("load_ts") == day))
-    again = read_snapshot(spark, batched, STAGED_SCHEMA)
+        again = staging.upsert(spark, batched, txn.filter(F.to_date("load_ts") == day), compact_every=3)
     ids = txn.select("id").distinct().count()
     assert again.count() == ids == len(first)
     latest = txn.groupBy("id").agg(F.max("load_ts").alias("load_ts"))
