@@ -10,9 +10,11 @@ from fraudlens.operators.classes import (
     with_class_weights,
 )
 from fraudlens.operators.correlation import (
+    correlation_from_stats,
     correlation_matrix,
     heatmap_cells,
     pearson,
+    pearson_stats,
     target_correlations,
     target_slice,
     to_wide,
