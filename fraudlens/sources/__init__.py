@@ -4,6 +4,7 @@ from fraudlens.sources.csv_files import read_csv
 from fraudlens.sources.csv_lines import (
     classify_lines,
     file_summary,
+    number_lines,
     parse_csv_lines,
     parsed_rows,
     quarantine,
@@ -17,6 +18,7 @@ __all__ = [
     "read_csv",
     "classify_lines",
     "file_summary",
+    "number_lines",
     "parse_csv_lines",
     "parsed_rows",
     "quarantine",

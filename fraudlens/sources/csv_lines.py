@@ -186,27 +186,36 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     return parsed_rows(classify_lines(lines))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of ``(file_name, _block, line)`` rows read from text files.
 
-    A large file is split across tasks, so line numbers are assigned without
+    ``_block`` is the start offset of the file split a line was read from. A
+    large file is split across tasks, so line numbers are assigned without
     pulling a file into one task: each split numbers its own lines in read
     order, the per-split counts (one small row per split) are accumulated in
-    file-offset order, and each line adds its split's offset.
+    file-offset order, and each line adds its split's offset. Output:
+    ``(file_name, line_no, line)`` with 1-based numbers.
     """
-    # Lines end at a line feed only, so a carriage return stays part of its
-    # line as stored.
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-    )
+    ordered = raw.select("file_name", "_block", F.monotonically_increasing_id().alias("_seq"), "line")
     in_split = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    numbered = raw.withColumn("_pos", F.row_number().over(in_split))
+    numbered = ordered.withColumn("_pos", F.row_number().over(in_split))
     counts = numbered.groupBy("file_name", "_block").agg(F.max("_pos").alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("file_name", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return numbered.join(offsets, on=["file_name", "_block"]).select(
         "file_name", (F.col("_off") + F.col("_pos")).cast("bigint").alias("line_no"), "line"
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers.
+
+    Lines end at a line feed only, so a carriage return stays part of its
+    line as stored. Files are split across tasks; see :func:`number_lines`.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+    return number_lines(raw)

@@ -23,10 +23,9 @@ from fraudlens.operators.correlation import correlation_from_stats, pearson_stat
 from fraudlens.operators.model import margin_expr, prediction_expr, probability_expr
 from fraudlens.operators.quality import row_problem
 from fraudlens.schema import FEATURES, ID, LABEL, PROFILE_FEATURES
-from fraudlens.sources.csv_lines import classify_lines, parsed_rows, quarantine
+from fraudlens.sources.csv_lines import classify_lines, number_lines, parsed_rows, quarantine
 from fraudlens.sources.snapshots import is_committed, write_version
 from fraudlens.sources.staged import append_changes, compact_latest, merge_latest, write_batch
-from fraudlens.streaming.sources import file_lines
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -67,13 +66,14 @@ def stage_ingest(
 def csv_ingest(files: DataFrame, staged: str, quarantined: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Parse arriving CSV export files; append good rows and quarantine bad lines.
 
-    ``files`` is a stream of whole files ``(file_name, content)``
-    (:func:`fraudlens.streaming.sources.csv_export_files`). Each file is
-    parsed against its own header inside the batch that took it.
+    ``files`` is a stream of export lines ``(file_name, _block, line)``
+    (:func:`fraudlens.streaming.sources.csv_export_lines`). A batch holds
+    whole files: their lines are numbered across file splits and parsed
+    against each file's own header, so no file is read by a single task.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(file_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_lines(number_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(parsed_rows(classified), staged, batch_id)
             write_batch(quarantine(classified), quarantined, batch_id)

@@ -34,32 +34,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
-def csv_export_files(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """CSV export files arriving under ``landing`` as ``(file_name, content)``.
-
-    Files are read whole (``wholetext``), so a file's lines stay together and
-    its header travels with them; ``file_name`` is the path relative to
-    ``landing``. Folders below ``landing`` are searched too.
+def csv_export_lines(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of CSV export files arriving under ``landing``, as a stream.
+
+    Rows are ``(file_name, _block, line)``: ``file_name`` is the path relative
+    to ``landing`` and ``_block`` the offset of the file split the line came
+    from. Files are split across tasks like any text input, and a
+    micro-batch always takes whole files, so each batch can number its lines
+    with :func:`fraudlens.sources.csv_lines.number_lines`. Lines end at a
+    line feed only; a carriage return stays part of its line.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = (
+        spark.readStream.format("text")
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     raw = reader.load(landing)
     prefix = qualified(spark, landing) + "/"
     path = F.col("_metadata.file_path")
     name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
-    return raw.select(name.alias("file_name"), F.col("value").alias("content"))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """Split whole files into ``(file_name, line_no, line)`` with 1-based numbers.
-
-    Lines end at a line feed, which is removed; a carriage return before it
-    stays part of the line. The empty piece after a final line feed is not a
-    line.
-    """
-    pieces = files.select("file_name", F.posexplode(F.split(F.col("content"), "\n", -1)).alias("_i", "line"),
-                          F.size(F.split(F.col("content"), "\n", -1)).alias("_n"),
-                          F.col("content").endswith("\n").alias("_eol"))
-    kept = pieces.filter(~(F.col("_eol") & (F.col("_i") == F.col("_n") - 1)))
-    return kept.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    return raw.select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line")
+    )

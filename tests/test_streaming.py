@@ -13,7 +13,7 @@ from fraudlens.plans import ingest, profiling
 from fraudlens.schema import PARSED_CSV_SCHEMA, STAGED_SCHEMA
 from fraudlens.sources.staged import compact_latest, read_batches, read_latest, read_snapshot
 from fraudlens.streaming import jobs
-from fraudlens.streaming.sources import csv_export_files, landed_transactions
+from fraudlens.streaming.sources import csv_export_lines, landed_transactions
 from fraudlens.tables import CARD_TXN, load
 
 
@@ -84,7 +84,7 @@ def test_csv_stream_equals_batch_parse(spark, data_dir, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes("".join(line + "\n" for _, line in sorted(lines)).encode("utf-8"))
     base = str(tmp_path)
-    stream = csv_export_files(spark, str(landing), files_per_trigger=1)
+    stream = csv_export_lines(spark, str(landing), files_per_trigger=1)
     jobs.run(jobs.csv_ingest(stream, f"{base}/staged", f"{base}/bad", f"{base}/ckpt"))
     got = read_batches(spark, f"{base}/staged", PARSED_CSV_SCHEMA)
     assert_same_rows(got, ingest.csv_scan(spark, data_dir).collect())
