@@ -3,10 +3,11 @@
 Documents link when the sets of their five-word shingles have a Jaccard
 similarity of 0.8 or more. Comparing all pairs is out of the question, so:
 
-1. Equal sets collapse into one node, whatever the number of copies.
-2. Nodes that share a band of minimal hashes are compared with the smallest
-   node of that band. Verified links make the *groups* of similar documents;
-   inside a group nothing more needs comparing.
+1. Equal sets collapse into one node, whatever the number of copies. Nodes that
+   share next to nothing with any other node are done.
+2. Nodes that share a band of minimal hashes are compared with one node of that
+   band, chosen at random. Verified links make the *groups* of similar
+   documents; inside a group nothing more needs comparing.
 3. A *matrix* of (token, group) holds each group's token union. A node asks
    only about its rarest tokens, and only groups other than its own.
 4. For each group found, the overlap of the node's tokens with the group's
@@ -15,8 +16,9 @@ similarity of 0.8 or more. Comparing all pairs is out of the question, so:
 
 The matrix holds, of each node, the ``SKETCH`` smallest shingle hashes (all of
 them in a short text). Two nodes that link share at least ``least_shared`` of
-these but for a chance below 1e-12, so the bound loses no link in practice;
-short texts have no such chance at all.
+these but for a chance of ``CHANCE``, so the bound loses no link in practice;
+short texts have no such chance at all. Step 1 looks at the ``PROBE`` smallest
+hashes in the same way.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.links import components, written
@@ -34,13 +36,15 @@ from fraudlens.llm.text_arrays import mix, shingle_sets
 
 WIDTH = 5
 PERCENT = 80
-SKETCH = 64
+SKETCH = 256
+PROBE = 16
+CHANCE = 1e-9
 BANDS = 8
 BINS = 32
 GROUP_SIZE = 64
 
 
-def least_shared(size: int = SKETCH, percent: int = PERCENT, chance: float = 1e-12) -> int:
+def least_shared(size: int = SKETCH, percent: int = PERCENT, chance: float = CHANCE) -> int:
     """Hashes that the sketches of two linked sets share, but for ``chance``."""
     p, tail = percent / 100, 0.0
     for k in range(size + 1):
@@ -67,25 +71,23 @@ def _list(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype(np.uint64).view(np.int64)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, a 128-bit key of the whole set, and its smallest hashes, per text."""
     for batch in batches:
-        sizes, marks, sketches, bands = [], [], [], []
+        sizes, marks, probes = [], [], []
         for tokens in shingle_sets(batch.column(1), WIDTH):
             sizes.append(len(tokens))
             marks.append((np.add.reduce(mix(tokens)), np.bitwise_xor.reduce(mix(tokens + np.uint64(1)))))
-            sketches.append(tokens[:SKETCH])
-            bands.append(_bands(tokens) if len(tokens) else tokens)
+            probes.append(tokens[:PROBE])
         mark = np.array(marks, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1]), _list(sketches), _list(bands)],
-            names=["id", "n", "set_a", "set_b", "sketch", "bands"],
-        )
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1]), _list(probes)], names=["id", "n", "set_a", "set_b", "probe"])
 
 
-def shingle_sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: set size ``n``, a 128-bit key of the whole set, its sketch and band keys."""
-    schema = "id bigint, n bigint, set_a bigint, set_b bigint, sketch array<bigint>, bands array<bigint>"
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_describe, schema)
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, smallest hashes and band keys, per text."""
+    for batch in batches:
+        sets = list(shingle_sets(batch.column(1), WIDTH))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in sets], pa.int64()), _list([x[:SKETCH] for x in sets]), _list([_bands(x) for x in sets])], names=["node", "n", "sketch", "bands"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,25 +107,40 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _band_pairs(nodes: DataFrame) -> DataFrame:
-    """Every node with the smallest node of each of its bands: a few pairs a node, never all."""
+    """Every node with one random node of each of its bands: a few pairs a node, never all."""
     keys = nodes.select("node", F.explode("bands").alias("key"))
-    least = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    return keys.join(least, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    heads = keys.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("head"), F.min("node").alias("low"), F.max("node").alias("high"))
+    heads = heads.where("low != high").select("key", "head")
+    return keys.join(heads, "key").where("node != head").select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()
+
+
+def _needed(size: int) -> Column:
+    """Hashes of a set's sketch of ``size`` that a linked set's sketch must hold."""
+    exact = F.ceil(F.col("n") * PERCENT / 100)
+    return F.when(F.col("n") * 100 <= size * PERCENT, exact).otherwise(F.least(exact, F.lit(least_shared(size)))).cast("int")
+
+
+def _known_elsewhere(tokens: DataFrame) -> DataFrame:
+    """Tokens that more than one group holds."""
+    known = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("often"))
+    return known.where("low != high").select("token", "high", "often")
+
+
+def _likely(nodes: DataFrame) -> DataFrame:
+    """The nodes whose smallest hashes occur in other nodes often enough for a link."""
+    tokens = nodes.select("component", "n", F.explode("probe").alias("token"))
+    return tokens.join(_known_elsewhere(tokens), "token").groupBy("component", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= _needed(PROBE)).select(F.col("component").alias("id"))
 
 
 def _opened_pairs(nodes: DataFrame) -> DataFrame:
     """Pairs of nodes from different groups that pass the matrix and the overlap bound.
 
-    ``nodes`` has ``node``, ``n``, ``sketch`` and ``component`` (its group).
-    A group of many members is held as several of about ``GROUP_SIZE``.
+    ``nodes`` has ``node``, ``n``, ``sketch`` and ``component`` (its group). A
+    group of many members is held as several of about ``GROUP_SIZE``.
     """
-    limit = least_shared()
-    need = F.ceil(F.col("n") * PERCENT / 100)
-    need = F.when(F.col("n") * 100 <= SKETCH * PERCENT, need).otherwise(F.least(need, F.lit(limit))).cast("int")
-    nodes = nodes.withColumn("need", need)
+    nodes = nodes.withColumn("need", _needed(SKETCH))
     tokens = nodes.select("node", "component", "need", F.explode("sketch").alias("token"))
-    known = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("often")).where("low != high")
-    shared = tokens.join(known, "token").groupBy("node", "component", "need").agg(F.sort_array(F.collect_list(F.struct("often", "token", "high"))).alias("shared"))
+    shared = tokens.join(_known_elsewhere(tokens), "token").groupBy("node", "component", "need").agg(F.sort_array(F.collect_list(F.struct("often", "token", "high"))).alias("shared"))
     asked = shared.where("size(shared) >= need").select("node", "component", F.explode(F.expr("slice(shared, 1, size(shared) - need + 1)")).alias("t")).select("node", "component", "t.token", "t.high")
     asked = written(asked, "token-groups")
     sizes = nodes.groupBy("component").agg(F.count("*").alias("members"))
@@ -153,15 +170,16 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are one document for linking and each keep a row. Rows without an id link
     with nothing and have a null component. Other columns are ignored.
     """
-    sets = written(shingle_sketches(docs, id_col, text_col), "shingle-sets")
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    sets = written(texts.mapInArrow(_mark_sets, "id bigint, n bigint, set_a bigint, set_b bigint, probe array<bigint>"), "shingle-sets")
     filled = sets.where("id IS NOT NULL AND n > 0")
-    first = filled.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("node"))
-    copies = filled.join(first, ["set_a", "set_b", "n"]).where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    nodes = filled.join(first, ["set_a", "set_b", "n"]).where("id = node").select("node", "n", "sketch", "bands")
+    first = filled.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("component"))
+    members = filled.join(first, ["set_a", "set_b", "n"])
+    copies = members.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    texts = written(texts.join(_likely(members.where("id = component")), "id", "left_semi"), "likely-texts")
+    nodes = written(texts.mapInArrow(_sketch, "node bigint, n bigint, sketch array<bigint>, bands array<bigint>"), "sketches")
     near = written(verified(_band_pairs(nodes), texts), "near-links")
-    groups = components(near)
-    grouped = nodes.join(groups, "node", "left").select("node", "n", "sketch", F.coalesce("component", "node").alias("component"))
+    grouped = nodes.drop("bands").join(components(near), "node", "left").withColumn("component", F.coalesce("component", "node"))
     rest = verified(_opened_pairs(grouped), texts)
     final = components(near.union(rest).union(copies))
     out = sets.select("id", "n").join(final.withColumnRenamed("node", "id"), "id", "left")
