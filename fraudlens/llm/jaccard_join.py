@@ -10,7 +10,9 @@ similarity of 0.8 or more. Comparing all pairs is out of the question, so:
    documents; inside a group nothing more needs comparing.
 3. A *matrix* of (token, group) holds each group's token union. A node asks
    only about its rarest tokens, and only groups other than its own.
-4. For each group found, the overlap of the node's tokens with the group's
+4. One random member of each group found is compared first, which joins most
+   groups that belong together.
+5. For each group still apart, the overlap of the node's tokens with the group's
    union bounds the similarity to every member. Only groups whose bound
    reaches the threshold are opened, and their members are compared exactly.
 
@@ -114,16 +116,20 @@ def _band_pairs(nodes: DataFrame) -> DataFrame:
     return keys.join(heads, "key").where("node != head").select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()
 
 
-def _needed(size: int) -> Column:
-    """Hashes of a set's sketch of ``size`` that a linked set's sketch must hold."""
-    exact = F.ceil(F.col("n") * PERCENT / 100)
+def _needed(size: int, smaller: bool = False) -> Column:
+    """Hashes of a set's sketch of ``size`` that a linked set's sketch must hold.
+
+    A link needs more of the ``smaller`` of two sets: twice the threshold over
+    one plus the threshold, instead of the threshold.
+    """
+    exact = F.ceil(F.col("n") * (2 * PERCENT / (100 + PERCENT) if smaller else PERCENT / 100) - 1e-6)
     return F.when(F.col("n") * 100 <= size * PERCENT, exact).otherwise(F.least(exact, F.lit(least_shared(size)))).cast("int")
 
 
 def _known_elsewhere(tokens: DataFrame) -> DataFrame:
-    """Tokens that more than one group holds."""
+    """Tokens that more than one group holds, and how often they occur."""
     known = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("often"))
-    return known.where("low != high").select("token", "high", "often")
+    return known.where("low != high").select("token", "often")
 
 
 def _likely(nodes: DataFrame) -> DataFrame:
@@ -132,35 +138,64 @@ def _likely(nodes: DataFrame) -> DataFrame:
     return tokens.join(_known_elsewhere(tokens), "token").groupBy("component", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= _needed(PROBE)).select(F.col("component").alias("id"))
 
 
-def _opened_pairs(nodes: DataFrame) -> DataFrame:
+def _asked(nodes: DataFrame) -> DataFrame:
+    """Each node's rarest tokens that other groups have too: ``node``, ``token``, ``smaller``.
+
+    ``nodes`` has ``node``, ``component`` (its group), ``n`` and ``sketch``. Two nodes
+    of different groups that link have one of these tokens in common, and it is
+    marked ``smaller`` for the one with the smaller set.
+    """
+    tokens = nodes.select("node", "component", "n", F.explode("sketch").alias("token"))
+    shared = tokens.join(_known_elsewhere(tokens), "token").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("often", "token"))).alias("shared"))
+    shared = shared.withColumn("spare", F.size("shared") - _needed(SKETCH)).withColumn("spare_smaller", F.size("shared") - _needed(SKETCH, smaller=True))
+    places = shared.where("spare >= 0").select("node", "spare_smaller", F.posexplode(F.expr("slice(shared, 1, spare + 1)")).alias("place", "t"))
+    return places.select("node", "t.token", F.expr("place <= spare_smaller").alias("smaller"))
+
+
+def _head_pairs(asked: DataFrame) -> DataFrame:
+    """Every node with one random node of another group for each token asked about.
+
+    A large family of copies that differ a little falls into many groups at
+    first. These few comparisons a node join them before any group is opened.
+    """
+    order = F.xxhash64("node", "token")
+    heads = asked.groupBy("token").agg(F.min_by("node", order).alias("head"), F.min_by("component", order).alias("other"))
+    pairs = asked.join(heads, "token").where("component != other")
+    return pairs.select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()
+
+
+def _opened_pairs(nodes: DataFrame, asked: DataFrame) -> DataFrame:
     """Pairs of nodes from different groups that pass the matrix and the overlap bound.
 
-    ``nodes`` has ``node``, ``n``, ``sketch`` and ``component`` (its group). A
-    group of many members is held as several of about ``GROUP_SIZE``.
+    A group of many members is held as several of about ``GROUP_SIZE``. Of two
+    groups the one with fewer members asks.
     """
-    nodes = nodes.withColumn("need", _needed(SKETCH))
-    tokens = nodes.select("node", "component", "need", F.explode("sketch").alias("token"))
-    shared = tokens.join(_known_elsewhere(tokens), "token").groupBy("node", "component", "need").agg(F.sort_array(F.collect_list(F.struct("often", "token", "high"))).alias("shared"))
-    asked = shared.where("size(shared) >= need").select("node", "component", F.explode(F.expr("slice(shared, 1, size(shared) - need + 1)")).alias("t")).select("node", "component", "t.token", "t.high")
-    asked = written(asked, "token-groups")
     sizes = nodes.groupBy("component").agg(F.count("*").alias("members"))
     parted = nodes.join(asked.select("component").distinct(), "component", "left_semi").join(sizes, "component")
-    parted = parted.withColumn("part", F.expr(f"pmod(xxhash64(node), ceil(members / {GROUP_SIZE}))"))
-    groups = parted.groupBy("component", "part").agg(
-        F.collect_list(F.struct("node", "n", "sketch")).alias("members"), F.array_distinct(F.flatten(F.collect_list("sketch"))).alias("tokens")
-    )
-    matrix = asked.join(parted.select("node", "part"), "node").select("token", F.col("component").alias("other"), "part").distinct()
-    found = asked.where("component < high").join(matrix, "token").where("component < other").select("node", "other", "part").distinct()
+    parted = written(parted.withColumn("part", F.expr(f"pmod(xxhash64(node), ceil(members / {GROUP_SIZE}))")), "group-members")
+    groups = parted.groupBy("component", "part").agg(F.collect_list(F.struct("node", "n", "sketch")).alias("held"), F.array_distinct(F.flatten(F.collect_list("sketch"))).alias("tokens"))
+    asking = asked.join(parted.select("node", "part", "members"), "node")
+    matrix = asking.select("token", "smaller", F.col("component").alias("other"), "part", F.col("members").alias("other_members")).distinct()
+    apart = "(members < other_members OR members = other_members AND component < other)"
+    found = asking.drop("part").withColumnRenamed("smaller", "own").join(matrix, "token").where(f"{apart} AND (own OR smaller)").select("node", "other", "part").distinct()
+    both = "size(array_intersect(sketch, m.sketch))"
+    whole = f"n <= {SKETCH} AND m.n <= {SKETCH} AND {100 + PERCENT} * {both} >= {PERCENT} * (n + m.n)"
+    likely = f"greatest(n, m.n) > {SKETCH} AND 100 * least(n, m.n) >= {PERCENT} * greatest(n, m.n) AND {both} >= need"
     return (
-        found.join(nodes.select("node", "n", "sketch", "need"), "node")
+        found.join(nodes.select("node", "n", "sketch", _needed(SKETCH).alias("need")), "node")
         .join(groups.withColumnRenamed("component", "other"), ["other", "part"])
         .where("size(array_intersect(sketch, tokens)) >= need")
-        .select("node", "n", "sketch", "need", F.explode("members").alias("m"))
-        .where(f"100 * least(n, m.n) >= {PERCENT} * greatest(n, m.n) AND size(array_intersect(sketch, m.sketch)) >= need")
-        .select(F.col("node").alias("a"), F.col("m.node").alias("b"))
+        .select("node", F.explode(F.expr(f"transform(filter(held, m -> {whole} OR {likely}), m -> m.node)")).alias("b"))
+        .select(F.col("node").alias("a"), "b")
     )
 
 
+def _grouped(rows: DataFrame, links: DataFrame | None = None, groups: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the ``component`` of their ``node``, itself where it has no link."""
+    groups = components(links) if groups is None else groups
+    return rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -179,8 +214,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = written(texts.join(_likely(members.where("id = component")), "id", "left_semi"), "likely-texts")
     nodes = written(texts.mapInArrow(_sketch, "node bigint, n bigint, sketch array<bigint>, bands array<bigint>"), "sketches")
     near = written(verified(_band_pairs(nodes), texts), "near-links")
-    grouped = nodes.drop("bands").join(components(near), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = verified(_opened_pairs(grouped), texts)
+    nodes = nodes.select("node", "n", "sketch")
+    asked = written(_asked(_grouped(nodes, near)), "token-groups")
+    near = near.union(written(verified(_head_pairs(_grouped(asked, near)), texts), "near-links"))
+    groups = written(components(near), "groups")
+    rest = verified(_opened_pairs(_grouped(nodes, groups=groups), written(_grouped(asked, groups=groups), "token-groups")), texts)
     final = components(near.union(rest).union(copies))
     out = sets.select("id", "n").join(final.withColumnRenamed("node", "id"), "id", "left")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
