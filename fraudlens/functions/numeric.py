@@ -43,8 +43,8 @@ def pearson_from_moments(sxy: Column, sxx: Column, syy: Column) -> Column:
 
     The value is clipped to [-1, 1] to absorb rounding.
     """
-    r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
+    return F.when((sxx > 0) & (syy > 0), clipped)
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:

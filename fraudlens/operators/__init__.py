@@ -19,7 +19,7 @@ from fraudlens.operators.correlation import (
     target_slice,
     to_wide,
 )
-from fraudlens.operators.cumulative import running_totals, score_cut_points
+from fraudlens.operators.cumulative import running_totals
 from fraudlens.operators.metrics import (
     binned_roc_auc,
     class_report,

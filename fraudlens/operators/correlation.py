@@ -33,9 +33,6 @@ from fraudlens.schema import FEATURES, LABEL, VARIABLES
 PAIRWISE = "pairwise"
 ZERO = "zero"
 
-# Rows read up front by the matrix to find a shift for each column.
-SHIFT_SAMPLE_ROWS = 10_000
-
 
 def _prepared(c: str, nulls: str) -> Column:
     if nulls == ZERO:
@@ -129,11 +126,10 @@ def correlation_matrix(df: DataFrame, cols=None) -> DataFrame:
     complete = df.filter(all_usable(variables)).select(*[F.col(f"`{v}`").cast("double").alias(v) for v in variables])
     k = len(variables)
     values = [[None] * k for _ in range(k)]
-    # One cheap job over the first rows: are there two rows at all, and where
-    # do the columns sit? Pearson's r does not change when a column is
-    # shifted, and shifting each column near its mean keeps the one-pass
-    # covariance free of cancellation when a mean is large against the spread.
-    head = complete.limit(SHIFT_SAMPLE_ROWS).agg(
+    # Pearson's r does not change when a column is shifted. Shifting each
+    # column by its mean keeps the one-pass covariance free of cancellation
+    # when a mean is large against the spread.
+    head = complete.agg(
         F.count(F.lit(1)).alias("_n"), *[F.avg(v).alias(v) for v in variables]
     ).first()
     if head["_n"] >= 2:

@@ -5,78 +5,22 @@ window partitioned by the group (say, a scoring run) would send every distinct
 score of the group to one task, and one run may hold a large share of all
 rows. Instead:
 
-1. Quantile cut points of the score are taken once over all rows (one small
-   aggregate; at most ``max_buckets - 1`` numbers reach the driver). The
-   number of buckets grows with the row count, so each bucket holds about
-   ``rows_per_bucket`` rows at most, whatever the skew between groups.
-2. Each row gets its bucket from a binary search over the cuts, written as a
-   nested ``CASE`` that stays in generated code.
-3. Running sums are taken per (group, bucket) with a window, so a task holds
-   one bucket of one group.
-4. Per (group, bucket) totals, a table of at most groups x buckets rows, are
-   accumulated into offsets and added back with a join.
+1. Rows are range-partitioned by group and descending score and written with
+   the number of their partition, so a large group spreads over many.
+2. Running sums are taken per (group, partition) with a window.
+3. Totals per (group, partition) are accumulated into offsets and added back
+   with a join.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 1024
-
-
-def score_cut_points(
-    df: DataFrame,
-    score: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-) -> list[float]:
-    """Ascending cut points that split the non-NULL scores into balanced buckets.
-
-    Returns an empty list when one bucket is enough. A count comes first; the
-    quantile sketch runs only when several buckets are needed. Both are
-    aggregates with partial aggregation, and at most ``max_buckets - 1``
-    numbers reach the driver.
-    """
-    s = F.col(score)
-    n = df.agg(F.count(s).alias("n")).first()["n"]
-    buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets <= 1:
-        return []
-    # Only inputs that need several buckets pay for the quantile sketch.
-    probs = [k / buckets for k in range(1, buckets)]
-    quantiles = df.agg(F.percentile_approx(s, probs, 10_000).alias("q")).first()["q"] or []
-    return sorted({float(q) for q in quantiles if q is not None and not math.isnan(q)})
-
-
-def _count_at_or_below(s: Column, cuts: list[float], lo: int, hi: int) -> Column:
-    """Number of cuts <= s among cuts[lo:hi], as a balanced CASE tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(s >= F.lit(cuts[mid]), _count_at_or_below(s, cuts, mid + 1, hi)).otherwise(
-        _count_at_or_below(s, cuts, lo, mid)
-    )
-
-
-def descending_bucket(score: Column, cuts: list[float]) -> Column:
-    """Bucket 0 holds the highest scores; NULL scores go after the last bucket."""
-    if not cuts:
-        return F.when(score.isNull(), F.lit(1)).otherwise(F.lit(0))
-    k = len(cuts)
-    return F.when(score.isNull(), F.lit(k + 1)).otherwise(F.lit(k) - _count_at_or_below(score, cuts, 0, k))
+from fraudlens.session import run_dir
 
 
-def running_totals(
-    df: DataFrame,
-    group_cols,
-    score: str,
-    value_cols,
-    cuts: list[float] | None = None,
-) -> DataFrame:
+def running_totals(df: DataFrame, group_cols, score: str, value_cols) -> DataFrame:
     """Add ``cum_<v>`` (sum of ``v`` over rows of the group with a score at or
     above this row's) and ``rank`` (1-based position by descending score).
 
@@ -84,7 +28,10 @@ def running_totals(
     """
     groups = list(group_cols)
     s = F.col(score)
-    x = df.withColumn("_bucket", descending_bucket(s, cuts or []))
+    placed = df.repartitionByRange(*groups, s.desc_nulls_last()).withColumn("_bucket", F.spark_partition_id())
+    path = run_dir(df.sparkSession, "running-totals")
+    placed.write.parquet(path)
+    x = df.sparkSession.read.schema(placed.schema).parquet(path)
     order = Window.partitionBy(*groups, "_bucket").orderBy(s.desc_nulls_last())
     frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = x.select(
@@ -92,12 +39,6 @@ def running_totals(
         *[F.sum(v).over(frame).alias(f"_in_{v}") for v in value_cols],
         F.row_number().over(order).alias("_in_rank"),
     )
-    if not cuts:
-        return x.select(
-            *[c for c in df.columns],
-            *[F.col(f"_in_{v}").alias(f"cum_{v}") for v in value_cols],
-            F.col("_in_rank").cast("long").alias("rank"),
-        )
     totals = x.groupBy(*groups, "_bucket").agg(
         *[F.sum(v).alias(f"_t_{v}") for v in value_cols], F.count(F.lit(1)).alias("_t_rows")
     )

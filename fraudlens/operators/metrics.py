@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions import guarded_ratio
-from fraudlens.operators.cumulative import running_totals, score_cut_points
+from fraudlens.operators.cumulative import running_totals
 from fraudlens.schema import LABEL
 
 
@@ -81,7 +81,6 @@ def evaluate(
     score: str = "margin",
     prediction: str | None = "prediction",
     group_cols=(),
-    cuts: list[float] | None = None,
 ) -> DataFrame:
     """One evaluation row per group.
 
@@ -91,10 +90,8 @@ def evaluate(
     tp0, tp1`` and the weighted ``f1``, ``precision`` and ``recall``.
     """
     groups = list(group_cols)
-    if cuts is None:
-        cuts = score_cut_points(df, score)
     by_score = _by_score(df, groups, label, score, prediction)
-    cum = running_totals(by_score, groups, score, ["pos"], cuts)
+    cum = running_totals(by_score, groups, score, ["pos"])
     has = F.col(score).isNotNull()
     aggs = [
         F.sum("rows").alias("n_rows"),
@@ -183,7 +180,6 @@ def roc_curve(
     label: str = LABEL,
     score: str = "margin",
     group_cols=(),
-    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Exact ROC points per group: one per distinct score, plus the origin.
 
@@ -193,11 +189,12 @@ def roc_curve(
     """
     groups = list(group_cols)
     used = df.filter(F.col(label).isin(0, 1) & F.col(score).isNotNull())
-    if cuts is None:
-        cuts = score_cut_points(used, score)
     by_score = _by_score(used, groups, label, score, None)
-    cum = running_totals(by_score, groups, score, ["pos", "neg"], cuts)
-    totals = by_score.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    cum = running_totals(by_score, groups, score, ["pos", "neg"])
+    scored = F.col(score).isNotNull()
+    totals = df.groupBy(*groups).agg(
+        F.count_if(scored & (F.col(label) == 1)).alias("_P"), F.count_if(scored & (F.col(label) == 0)).alias("_N")
+    )
     points = _attach_totals(cum, totals, groups, ["_P", "_N"])
     curve = points.select(
         *groups,
@@ -223,10 +220,9 @@ def roc_auc(
     label: str = LABEL,
     score: str = "margin",
     group_cols=(),
-    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Exact area under the ROC curve per group, ties counted half."""
-    ev = evaluate(df, label, score, None, group_cols, cuts)
+    ev = evaluate(df, label, score, None, group_cols)
     return ev.select(*group_cols, "auc")
 
 
@@ -236,7 +232,6 @@ def binned_roc_auc(
     score: str = "margin",
     group_cols=(),
     num_bins: int = 1000,
-    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Area under an ROC curve of at most ``num_bins + 1`` points per group.
 
@@ -248,10 +243,8 @@ def binned_roc_auc(
     """
     groups = list(group_cols)
     used = df.filter(F.col(label).isin(0, 1) & F.col(score).isNotNull())
-    if cuts is None:
-        cuts = score_cut_points(used, score)
     by_score = _by_score(used, groups, label, score, None)
-    cum = running_totals(by_score, groups, score, ["pos", "neg"], cuts)
+    cum = running_totals(by_score, groups, score, ["pos", "neg"])
     totals = by_score.groupBy(*groups).agg(
         F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.count(F.lit(1)).alias("_D")
     )
@@ -275,4 +268,10 @@ def binned_roc_auc(
     area = trapezoids.groupBy(*groups).agg(
         F.sum("_a").alias("_area"), F.max("_P").alias("_P"), F.max("_N").alias("_N")
     )
-    return area.select(*groups, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_area")).alias("auc"))
+    area = area.select(*groups, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_area")).alias("auc"))
+    if not groups:
+        return area
+    # A group without any usable row keeps its row, with a NULL area.
+    every = df.select(*groups).distinct()
+    keyed = area.select(*[F.col(g).alias(f"_k_{g}") for g in groups], "auc")
+    return every.join(keyed, [every[g].eqNullSafe(keyed[f"_k_{g}"]) for g in groups], "left").select(*groups, "auc")

@@ -14,7 +14,7 @@ generated code with no vector conversion and no Python.
 
 from __future__ import annotations
 
-import math
+import warnings
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 from fraudlens.functions import all_usable
 from fraudlens.schema import FEATURES, INTERCEPT, LABEL
 
-# A model has one row per feature; anything far larger is not a model table.
-MAX_TERMS = 100_000
-
 
 def fit(
     df: DataFrame,
@@ -43,7 +40,7 @@ def fit(
     cost-sensitive). Each L-BFGS iteration is one pass over the rows; the
     card data converge in 30 to 60 iterations at this tolerance, and
     ``max_iter`` bounds the passes when training rows are separable and no
-    optimum exists. Rows must have labels 0/1 and complete features. Fails
+    optimum exists; a fit that reaches it warns. Rows must have labels 0/1 and complete features. Fails
     with a clear error when a class is missing, since the fit has no optimum.
     """
     feats = list(features)
@@ -70,7 +67,10 @@ def fit(
     )
     if weight is not None:
         lr.setWeightCol(weight)
-    return lr.fit(data.select(label, "_features", *([weight] if weight else [])))
+    model = lr.fit(data.select(label, "_features", *([weight] if weight else [])))
+    if model.summary.totalIterations >= max_iter:
+        warnings.warn(f"the logistic fit stopped after {max_iter} iterations without converging", stacklevel=2)
+    return model
 
 
 def model_terms(spark: SparkSession, model: LogisticRegressionModel, features=FEATURES) -> DataFrame:
@@ -83,13 +83,10 @@ def model_terms(spark: SparkSession, model: LogisticRegressionModel, features=FE
 def load_terms(terms: DataFrame, model_id: str | None = None) -> dict[str, float]:
     """Read one model's terms to the driver as ``{term: coefficient}``.
 
-    A model has one row per feature, so this is small; it is checked against
-    :data:`MAX_TERMS` before collecting.
+    A model has one row per feature, whatever the data size.
     """
     rows = terms if model_id is None else terms.filter(F.col("model_id") == model_id)
-    picked = rows.select("term", "coefficient").limit(MAX_TERMS + 1).collect()
-    if len(picked) > MAX_TERMS:
-        raise ValueError(f"model {model_id!r} has more than {MAX_TERMS} terms")
+    picked = rows.select("term", "coefficient").collect()
     if not picked:
         raise ValueError(f"no terms found for model {model_id!r}")
     return {r["term"]: float(r["coefficient"]) for r in picked}
@@ -97,9 +94,7 @@ def load_terms(terms: DataFrame, model_id: str | None = None) -> dict[str, float
 
 def load_models(terms: DataFrame) -> dict[str, dict[str, float]]:
     """All models of a terms table as ``{model_id: {term: coefficient}}``."""
-    picked = terms.select("model_id", "term", "coefficient").limit(MAX_TERMS + 1).collect()
-    if len(picked) > MAX_TERMS:
-        raise ValueError(f"model table has more than {MAX_TERMS} terms")
+    picked = terms.select("model_id", "term", "coefficient").collect()
     models: dict[str, dict[str, float]] = {}
     for r in picked:
         models.setdefault(r["model_id"], {})[r["term"]] = float(r["coefficient"])
@@ -161,8 +156,3 @@ def score_models(df: DataFrame, models: dict[str, dict[str, float]], keep=None)
         probability_expr(F.col("margin")).alias("probability"),
         prediction_expr(F.col("margin")).alias("prediction"),
     )
-
-
-def is_finite_model(terms: dict[str, float]) -> bool:
-    """True when every coefficient is a finite number."""
-    return all(math.isfinite(v) for v in terms.values())

@@ -72,6 +72,5 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = op.load_models(load(spark, data_dir, MODEL_TERMS))
     scored = op.score_models(load(spark, data_dir, CARD_TXN), models, keep=[LABEL])
-    used = scored.filter(F.col(LABEL).isin(0, 1) & F.col("margin").isNotNull())
-    ev = op.evaluate(used, LABEL, "margin", "prediction", ["model_id"])
+    ev = op.evaluate(scored, LABEL, "margin", "prediction", ["model_id"])
     return ev.select("model_id", (F.col("n_neg") + F.col("n_pos")).alias("n"), "auc", "f1", "precision", "recall")

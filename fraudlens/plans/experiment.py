@@ -19,9 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +78,17 @@ def fitted_terms(model, features=FEATURES) -> dict[str, float]:
     return terms
 
 
+def fit_model(spark: SparkSession, data_path: str, weighted: bool = True):
+    """Fit on the training part of written model data."""
+    return op.fit(read_part(spark, data_path, "train"), FEATURES, LABEL, weight="weight" if weighted else None)
+
+
+def _fit_terms(spark: SparkSession, data_dir: str, weighted: bool) -> DataFrame:
+    path = run_dir(spark, "model-data")
+    write_model_data(prepare_model_data(load(spark, data_dir, CARD_TXN)), path)
+    return op.model_terms(spark, fit_model(spark, path, weighted))
+
+
 def run_experiment(
     spark: SparkSession,
     staged: DataFrame,
@@ -98,8 +106,8 @@ def run_experiment(
     data_path = model_data_path or f"{out_dir}/model_data"
     if model_data_path is None:
         write_model_data(prepare_model_data(staged, fraction, seed), data_path)
-    train = read_part(spark, data_path, "train")
-    model = op.fit(train, FEATURES, LABEL, weight="weight" if weighted else None)
+    write_parquet(thinned_counts(read_parquet(spark, data_path)), f"{out_dir}/thinned_counts")
+    model = fit_model(spark, data_path, weighted)
     terms = fitted_terms(model)
     test = read_part(spark, data_path, "test")
     preds_path = f"{out_dir}/predictions"
@@ -128,12 +136,12 @@ def weighted_split_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-weighted fit on the training part."""
-    return _experiment(spark, data_dir, "fit").terms
+    return _fit_terms(spark, data_dir, weighted=True)
 
 
 def logistic_fit_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the same fit with every row weighing 1."""
-    return _experiment(spark, data_dir, "fit-plain", weighted=False).terms
+    return _fit_terms(spark, data_dir, weighted=False)
 
 
 def experiment_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,40 +212,28 @@ def keep_fraction_sweep(
 
 
 def reference_recipe(spark: SparkSession, staged: DataFrame, fraction: float = FRACTION, seed: int = SEED) -> DataFrame:
-    """The experiment with Spark's seeded samplers and MLlib's default evaluators.
+    """The experiment with unkeyed draws, MLlib's default fit and a 1000-bin AUC.
 
-    Fraud rows are thinned by ``sample`` and the data split by
-    ``randomSplit``, both seeded per partition; AUC is MLlib's binned
-    estimate (1000 bins) and the weighted metrics come from its multiclass
-    evaluator. Incomplete rows are skipped by the vector assembler. The
-    result depends on partitioning, unlike :func:`run_experiment`.
+    Rows are thinned and split by seeded per-partition generators, so the
+    result depends on partitioning, unlike :func:`run_experiment`. The split
+    data is written before use, so both parts come from the same draw.
     """
-    normal = staged.filter(F.col(LABEL) == 0)
-    fraud = staged.filter(F.col(LABEL) == 1).sample(withReplacement=False, fraction=fraction, seed=seed)
-    thinned = normal.unionByName(fraud)
-    weighted = op.with_class_weights(thinned, LABEL, out="classWeights")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
-    model_input = assembler.transform(
-        weighted.select(*[F.col(c).cast("double") for c in FEATURES], F.col(LABEL).cast("double"), "classWeights")
-    ).select("features", LABEL, "classWeights")
-    train, test = model_input.randomSplit([0.8, 0.2], seed=seed)
-    model = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="classWeights").fit(train)
-    predictions = model.transform(test).select(LABEL, "rawPrediction", "prediction").cache()
-    try:
-        auc = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction").evaluate(predictions)
-        multi = MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol="prediction")
-        f1 = multi.evaluate(predictions, {multi.metricName: "f1"})
-        precision = multi.evaluate(predictions, {multi.metricName: "weightedPrecision"})
-        recall = multi.evaluate(predictions, {multi.metricName: "weightedRecall"})
-        n_test = predictions.count()
-    finally:
-        predictions.unpersist()
+    base = run_dir(spark, "unkeyed")
+    usable = op.usable_rows(staged.select(ID, *FEATURES, LABEL))
+    thinned = op.union_all(usable.filter(F.col(LABEL) == 0), op.sample(usable.filter(F.col(LABEL) == 1), fraction, seed, key=None))
+    write_parquet(thinned, f"{base}/thinned")
+    weighted = op.with_class_weights(read_parquet(spark, f"{base}/thinned"), LABEL)
+    write_model_data(op.split(weighted, seed=seed, key=None), f"{base}/model_data")
+    model = op.fit(read_part(spark, f"{base}/model_data", "train"), weight="weight", max_iter=100, tol=1e-6)
+    predicted = op.score(read_part(spark, f"{base}/model_data", "test"), fitted_terms(model), keep=[LABEL])
+    weighted_scores = op.weighted_metrics(predicted, LABEL, "prediction").first()
+    auc = op.binned_roc_auc(predicted, LABEL, "margin").first()["auc"]
     return spark.createDataFrame(
-        [(float(auc), float(f1), float(precision), float(recall), int(n_test))],
+        [(auc, *[weighted_scores[k] for k in METRICS[1:]], predicted.count())],
         "auc double, f1 double, precision double, recall double, n_test bigint",
     )
 
 
 def reference_recipe_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The experiment with seeded per-partition sampling, a seeded random split and 1000-bin AUC."""
+    """The experiment with seeded per-partition sampling and splitting, and a 1000-bin AUC."""
     return reference_recipe(spark, load(spark, data_dir, CARD_TXN))

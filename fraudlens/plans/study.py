@@ -8,7 +8,7 @@ from fraudlens.plans.experiment import run_experiment
 from fraudlens.plans.ingest import ingest
 from fraudlens.plans.screening import correlation_report_of
 from fraudlens.session import run_dir
-from fraudlens.sources import read_parquet
+from fraudlens.sources import read_parquet, write_parquet
 from fraudlens.tables import CSV_LINES, load
 
 
@@ -19,7 +19,8 @@ def run_study(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str,
     Phases 2 and 3 start only after it has finished and read only the staged
     table. Every output is replaced on a rerun.
     """
-    profile = ingest(spark, lines, f"{out_dir}/phase1")
+    write_parquet(ingest(spark, lines, f"{out_dir}/phase1"), f"{out_dir}/phase1/profile")
+    profile = read_parquet(spark, f"{out_dir}/phase1/profile")
     staged = read_parquet(spark, f"{out_dir}/phase1/staged")
     matrix = correlation_report_of(spark, staged, f"{out_dir}/phase2/matrix")
     result = run_experiment(spark, staged, f"{out_dir}/phase3")

@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 from fraudlens.schema import FEATURES, ID, LABEL
 
+#: Headers are about 300 bytes each, so this many take some 6 MB.
+HEADERS_SENT = 20_000
+
 # Classes a line can fall in.
 HEADER = "header"
 BLANK = "blank"
@@ -35,8 +38,9 @@ ROW = "row"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
-_WHOLE = r"^-?[0-9]+$"
-_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_BLANK = r"(?U)\A\s*\z"
+_WHOLE = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Split on every comma, then glue pieces back while a double quote is open:
 # a comma is inside quotes exactly when an odd number of quotes precede it.
@@ -75,9 +79,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``Amount``, ``Class``, which hold the parsed values where ``kind`` is
     ``row``.
 
-    The headers (one row per file) are joined back by file name; adaptive
-    execution broadcasts them when they are small and otherwise shuffles
-    both sides by file. The fields of a line are picked by header name with
+    The headers (one row per file) are joined back by file name. They are
+    counted first and broadcast up to ``HEADERS_SENT``; beyond that both sides
+    are shuffled by file. The fields of a line are picked by header name with
     one ``transform`` and the features checked with one ``forall``, so the
     generated code stays small however many columns a file has.
     """
@@ -97,6 +101,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = headers.withColumn(
         "_pos", F.expr(f"transform({_names_sql(names)}, n -> array_position(_header, n) - 1)")
     )
+    # The lines stay where they are while the headers are few enough to send.
+    if not lines.isStreaming and headers.count() <= HEADERS_SENT:
+        headers = F.broadcast(headers)
     joined = staged.join(headers, on="file_name", how="left")
     joined = joined.withColumn("_vals", F.expr("transform(_pos, p -> get(_fields, CAST(p AS INT)))"))
     vals = F.col("_vals")
@@ -118,7 +125,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     f = F.col("_fields")
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
-        .when(F.trim(F.col("body"), F.lit(" \t\r\n")) == "", F.lit(BLANK))
+        .when(F.col("body").rlike(_BLANK), F.lit(BLANK))
         .when(F.col("_trimmed") == h, F.lit(HEADER_COPY))
         .when(h.isNull() | (F.size(f) != F.size(h)), F.lit(FIELD_COUNT))
         .when(~(id_ok & class_ok & features_ok), F.lit(BAD_VALUE))

@@ -42,8 +42,8 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite a folder that is not an earlier Spark output.
 
     Replacing is allowed when ``path`` does not exist, holds a committed
-    output (a ``_SUCCESS`` marker), or holds only hidden entries (the
-    ``_temporary`` folder of a failed write). Anything else may be someone
+    output (a ``_SUCCESS`` marker), or holds only what a failed write leaves:
+    hidden entries and part files moved before the commit ended. Anything else may be someone
     else's data, so it raises instead of deleting it.
     """
     fs, hpath = file_system(spark, path)
@@ -52,7 +52,7 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
     if not fs.getFileStatus(hpath).isDirectory():
         raise ValueError(f"refusing to replace {path}: it is a file, not an output folder")
     names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    if "_SUCCESS" in names or all(n.startswith(("_", ".")) for n in names):
+    if "_SUCCESS" in names or all(n.startswith(("_", ".", "part-")) for n in names):
         return
     raise ValueError(f"refusing to replace {path}: it is not the output of an earlier write")
 

@@ -30,7 +30,6 @@ from fraudlens.sources.snapshots import (
     ensure_replaceable,
     file_system,
     is_committed,
-    path_exists,
     read_current,
     read_version,
     write_version,
@@ -60,9 +59,10 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> Da
     An empty table of that schema when nothing has been written yet.
     """
     schema = as_struct(spark, schema)
-    if not path_exists(spark, root):
+    batches = committed_batches(spark, root)
+    if not batches:
         return spark.createDataFrame([], schema)
-    table = spark.read.option("basePath", root).schema(schema).parquet(root)
+    table = spark.read.option("basePath", root).schema(schema).parquet(*[batch_path(root, b) for b in batches])
     return table.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 

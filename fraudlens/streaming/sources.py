@@ -54,7 +54,7 @@ def csv_export_lines(spark: SparkSession, landing: str, files_per_trigger: int |
     raw = reader.load(landing)
     prefix = qualified(spark, landing) + "/"
     path = F.col("_metadata.file_path")
-    name = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+    name = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
     return raw.select(
         name.alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line")
     )

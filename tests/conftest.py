@@ -14,15 +14,7 @@ for folder in (ROOT, ROOT / "tests"):
     if str(folder) not in sys.path:
         sys.path.insert(0, str(folder))
 
-from helpers import duck_for
-
-
-def data_root() -> Path:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from ``TEST_DATA_DIR``."""
-    value = os.environ.get("TEST_DATA_DIR")
-    if not value:
-        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the test data folders")
-    return Path(value)
+from helpers import data_root, duck_for
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -79,3 +80,11 @@ def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+def data_root() -> Path:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from ``TEST_DATA_DIR``."""
+    value = os.environ.get("TEST_DATA_DIR")
+    if not value:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the test data folders")
+    return Path(value)

@@ -46,7 +46,7 @@ def parse_file(lines: list[tuple[int, str]]):
         if no == 1:
             skipped += 1
             continue
-        if body.strip(" \t\r\n") == "":
+        if not body.strip():
             skipped += 1
             continue
         trimmed = [f.strip() for f in split_outside_quotes(body)]

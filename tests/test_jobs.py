@@ -116,8 +116,6 @@ def test_pearson_laws(spark, data_dir):
 
 
 def test_bucketed_running_totals_equal_single_bucket(spark):
-    from fraudlens.operators.cumulative import score_cut_points
-
     rng = np.random.default_rng(11)
     score = np.round(rng.normal(size=5000), 2)
     score[:1500] = 0.25
@@ -126,13 +124,27 @@ def test_bucketed_running_totals_equal_single_bucket(spark):
     df = spark.createDataFrame(
         [(str(g), float(s), int(c)) for g, s, c in zip(groups, score, y)], "run_id string, margin double, Class int"
     )
-    cuts = score_cut_points(df, "margin", rows_per_bucket=400)
-    assert len(cuts) >= 5 and cuts == sorted(cuts)
-    one = op.roc_curve(df, group_cols=["run_id"], cuts=[]).collect()
-    many = op.roc_curve(df, group_cols=["run_id"], cuts=cuts)
-    assert_same_rows(many, one)
-    auc_one = op.roc_auc(df, group_cols=["run_id"], cuts=[]).collect()
-    assert_same_rows(op.roc_auc(df, group_cols=["run_id"], cuts=cuts), auc_one)
+    one = op.roc_curve(df, group_cols=["run_id"]).collect()
+    auc_one = op.roc_auc(df, group_cols=["run_id"]).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same_rows(op.roc_curve(df, group_cols=["run_id"]), one)
+        assert_same_rows(op.roc_auc(df, group_cols=["run_id"]), auc_one)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_groups_without_usable_rows_keep_their_row(spark):
+    df = spark.createDataFrame([("a", 1.0, 1), ("a", 0.5, 0), ("b", None, 1)], "run_id string, margin double, Class int")
+    assert {r.run_id: r.auc for r in op.binned_roc_auc(df, group_cols=["run_id"]).collect()} == {"a": 1.0, "b": None}
+    assert [r.tp for r in op.roc_curve(df, group_cols=["run_id"]).where("run_id = 'b'").collect()] == [0]
+
+
+def test_constant_columns_have_no_correlation(spark):
+    df = spark.createDataFrame([(1.0, float(i), i % 2) for i in range(6)], "V1 double, V2 double, Class int")
+    assert op.pearson(df, "V1", "Class").first()["corr"] is None
+    assert op.pearson(df, "V2", "V1").first()["corr"] is None
+    assert op.pearson(df, "V2", "Class").first()["corr"] is not None
 
 
 def test_matrix_is_stable_for_large_means(spark):

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_root
+from helpers import data_root
 
 from fraudlens.operators.metrics import evaluate
 from fraudlens.plans import experiment
@@ -142,7 +142,7 @@ def test_evaluate_agrees_with_brute_force(spark):
     df = spark.createDataFrame(
         [(float(s), int(c), int(s > 0)) for s, c in zip(score, y)], "margin double, Class int, prediction int"
     )
-    got = evaluate(df, cuts=[-1.0, 0.0, 0.55]).first()
+    got = evaluate(df).first()
     assert got["auc"] == pytest.approx(exact_auc(score, y), abs=1e-12)
     assert got["recall"] == pytest.approx(((score > 0).astype(int) == y).mean(), abs=1e-12)
     assert math.isclose(evaluate(df).first()["auc"], got["auc"], abs_tol=1e-12)
