@@ -25,7 +25,7 @@ from fraudlens.llm.text_arrays import slices
 
 VARIANTS = 4
 DROPOUT = 0.1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 
 SPACE = "\u2581"
 _UNITS = re.compile(r" ?[^ \n]+|[ \n]")
@@ -63,31 +63,28 @@ class Pieces:
         n, scores = len(chars), self.scores
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < n:
-                joined = chars[left] + chars[right]
-                if joined in scores:
-                    agenda_push(agenda, (scores[joined][0], left, right, joined))
-
-        agenda_push = heapq.heappush
         for i in range(n - 1):
-            offer(i, i + 1)
+            if held := scores.get(joined := chars[i] + chars[i + 1]):
+                agenda.append((held[0], i, i + 1, joined, held[1]))
+        heapq.heapify(agenda)
         limit = int(dropout * (1 << 32))
         while agenda:
-            _, left, right, joined = heapq.heappop(agenda)
+            _, left, right, joined, number = heapq.heappop(agenda)
             if after[left] != right or chars[left] + chars[right] != joined:
                 continue
             if limit:
-                drawn = ((key ^ (scores[joined][1] << 20 | left)) * 0x9E3779B97F4A7C15) & _MASK
+                drawn = ((key ^ (number << 20 | left)) * 0x9E3779B97F4A7C15) & _MASK
                 if ((drawn ^ drawn >> 29) * 0xBF58476D1CE4E5B9 & _MASK) >> 32 < limit:
                     continue
             chars[left], chars[right] = joined, ""
-            after[left] = after[right]
-            if after[left] < n:
-                before[after[left]] = left
-            offer(before[left], left)
-            offer(left, after[left])
+            follower = after[left] = after[right]
+            if follower < n:
+                before[follower] = left
+                if held := scores.get(longer := joined + chars[follower]):
+                    heapq.heappush(agenda, (held[0], left, follower, longer, held[1]))
+            leader = before[left]
+            if leader >= 0 and (held := scores.get(longer := chars[leader] + joined)):
+                heapq.heappush(agenda, (held[0], leader, left, longer, held[1]))
         ids = []
         for piece in chars:
             if piece in scores:
