@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FIELDS = ["key", "id", "low", "at", "high"]
-_OUT = [*FIELDS, "other", "other_low", "other_at", "other_high"]
+FIELDS = ["key", "id", "low", "at", "high", "context"]
+_OUT = [*FIELDS, "other", "other_low", "other_at", "other_high", "other_context"]
 
 
 def _partners(rows: np.ndarray, skip: int, ended: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,7 @@ def _partners(rows: np.ndarray, skip: int, ended: bool) -> tuple[np.ndarray, np.
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, skip, edges = np.empty((5, 0), np.int64), 0, []
+    held, skip, edges = np.empty((len(FIELDS), 0), np.int64), 0, []
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -59,7 +59,7 @@ def _table(rows: np.ndarray) -> pa.RecordBatch:
 def neighbours(table: DataFrame) -> DataFrame:
     """Each row of ``table`` whose key another id has too, with one such row.
 
-    ``table`` is a written table of the integer columns ``FIELDS`` and ``context``. Rows at the
+    ``table`` is a written table of the integer columns ``FIELDS``. Rows at the
     ends of a partition are compared once more among themselves, since their
     neighbour may lie in the next partition.
     """
@@ -71,7 +71,7 @@ def neighbours(table: DataFrame) -> DataFrame:
 def with_edges(pairs: DataFrame) -> DataFrame:
     """The pairs found, and those across partition ends; ``pairs`` is written."""
     ends = pairs.where("other IS NULL").select(*FIELDS)
-    sides = ends.groupBy("key").agg(F.min(F.struct("id", "low", "at", "high")).alias("one"), F.max(F.struct("id", "low", "at", "high")).alias("two")).where("one.id != two.id")
+    sides = ends.groupBy("key").agg(F.min(F.struct(*FIELDS[1:])).alias("one"), F.max(F.struct(*FIELDS[1:])).alias("two")).where("one.id != two.id")
     met = ends.join(sides, "key").withColumn("o", F.expr("if(id = one.id, two, one)"))
-    met = met.select(*FIELDS, F.col("o.id").alias("other"), F.col("o.low").alias("other_low"), F.col("o.at").alias("other_at"), F.col("o.high").alias("other_high"))
+    met = met.select(*FIELDS, F.col("o.id").alias("other"), F.col("o.low").alias("other_low"), F.col("o.at").alias("other_at"), F.col("o.high").alias("other_high"), F.col("o.context").alias("other_context"))
     return pairs.where("other IS NOT NULL").union(met)
