@@ -23,8 +23,12 @@ from fraudlens.llm.text_arrays import slices, words
 BUCKETS = 1 << 20
 #: The fit reads at most this many labelled texts, those of smallest id hash.
 MAX_TRAINING_ROWS = 20_000
+#: A word is a feature if its frequencies differ by so many standard errors; the clearest are taken.
 CLEAR = 5.0
-RIDGE = 1e-3
+MAX_WORDS = 1_000
+#: Texts per block of the fit.
+BLOCK = 1_000
+RIDGE = 1e-4
 SWAP_PENALTY = 10.0
 
 #: Mentions that may be swapped for each other, in groups of one kind.
@@ -62,52 +66,77 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], names=["label", "features"])
 
 
-def fit(labelled: DataFrame, identities: list[list[str]] = IDENTITIES, max_rows: int = MAX_TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Weights per word bucket and the intercept, from columns ``id``, ``text`` and ``label``.
+def fit(labelled: DataFrame, identities: list[list[str]] = IDENTITIES) -> tuple[np.ndarray, float]:
+    """Weights per word bucket and the intercept, from the columns ``text`` and ``label``.
 
     Rows without a label are ignored. With one class only, the weights are zero.
     """
     rows = labelled.where("label IS NOT NULL").select(F.col("label").cast("int").alias("label"), "text")
     table = rows.mapInArrow(_features, "label int, features array<int>").toArrow().combine_chunks()
-    labels = table["label"].to_numpy().astype(float)
-    lists = table["features"].combine_chunks() if len(table) else pa.array([], pa.list_(pa.int32()))
-    feature = lists.flatten().to_numpy().astype(np.int64)
-    row = np.repeat(np.arange(len(labels)), np.diff(lists.offsets.to_numpy()) if len(labels) else 0)
+    if not len(table):
+        return np.zeros(BUCKETS, np.float32), 0.0
+    lists = table["features"].combine_chunks()
+    row = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
+    return _solve(table["label"].to_numpy().astype(float), row, lists.flatten().to_numpy(), _swaps(identities))
+
+
+def _chosen(toxic: np.ndarray, neutral: np.ndarray, n_toxic: float, n_neutral: float) -> np.ndarray:
+    """The buckets whose document frequency differs most clearly between the classes."""
+    share = (toxic + neutral) / (n_toxic + n_neutral)
+    spread = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_neutral) + 1e-12)
+    clear = np.abs(toxic / n_toxic - neutral / n_neutral) / spread
+    best = np.argsort(-clear, kind="stable")[:MAX_WORDS]
+    return best[clear[best] >= CLEAR]
+
+
+def _solve(labels: np.ndarray, row: np.ndarray, feature: np.ndarray, swaps: dict[int, int]) -> tuple[np.ndarray, float]:
+    """Newton's method over blocks of texts; memory grows with neither texts nor their length.
+
+    ``row`` (ascending) and ``feature`` list the buckets that each text has.
+    """
     weights, toxic = np.zeros(BUCKETS, np.float32), labels.sum()
     rate = (toxic + 1) / (len(labels) + 2)
     if toxic in (0, len(labels)):
         return weights, float(np.log(rate / (1 - rate)))
-    n1 = np.bincount(feature[labels[row] == 1], minlength=BUCKETS)
-    n0 = np.bincount(feature[labels[row] == 0], minlength=BUCKETS)
-    share = (n1 + n0) / len(labels)
-    spread = np.sqrt(share * (1 - share) * (1 / toxic + 1 / (len(labels) - toxic)) + 1e-12)
-    chosen = np.abs(n1 / toxic - n0 / (len(labels) - toxic)) >= CLEAR * spread
-    swaps = _swaps(identities)
-    chosen[list(swaps)] = n1[list(swaps)] + n0[list(swaps)] > 0
-    chosen[[b for a, b in swaps.items() if chosen[a]]] = True
-    column = np.cumsum(chosen) - 1
-    used = chosen[feature]
-    x = np.zeros((len(labels), int(chosen.sum()) + 1), dtype=np.float32)
-    x[row[used], column[feature[used]]] = 1
-    x[:, -1] = 1
-    changes = []
-    for a, b in swaps.items():
-        if chosen[a]:
-            swapped = x[x[:, column[a]] > 0]
-            change = np.zeros((len(swapped), x.shape[1]))
-            change[:, column[a]] -= 1
-            change[:, column[b]] += 1 - swapped[:, column[b]]
-            changes.append(change.T @ change)
-    penalty = RIDGE * len(labels) * np.eye(x.shape[1]) + SWAP_PENALTY * sum(changes, np.zeros((x.shape[1],) * 2))
-    penalty[-1, -1] -= RIDGE * len(labels)
-    w = np.zeros(x.shape[1])
+    is_toxic = labels[row] == 1
+    n1, n0 = (np.bincount(feature[side], minlength=BUCKETS) for side in (is_toxic, ~is_toxic))
+    mentions = [x for x in swaps if n1[x] + n0[x]]
+    words_used = np.unique(np.concatenate((_chosen(n1, n0, toxic, len(labels) - toxic), mentions, [swaps[x] for x in mentions]))).astype(np.int64)
+    column = np.full(BUCKETS, -1)
+    column[words_used] = np.arange(len(words_used))
+    used = column[feature] >= 0
+    row, col, size = row[used], column[feature[used]], len(words_used) + 1
+
+    def blocks():
+        for lo in range(0, len(labels), BLOCK):
+            first, last = np.searchsorted(row, [lo, lo + BLOCK])
+            x = np.zeros((min(BLOCK, len(labels) - lo), size))
+            x[row[first:last] - lo, col[first:last]] = 1
+            x[:, -1] = 1
+            yield x, labels[lo : lo + BLOCK]
+
+    penalty = RIDGE * len(labels) * np.eye(size)
+    penalty[-1, -1] = 1e-6
+    for a in mentions:
+        # A text that mentions a loses that word and gains its counterpart b, unless it has b already.
+        i, j = column[a], column[swaps[a]]
+        having = row[col == i]
+        gains = len(having) - np.isin(having, row[col == j]).sum()
+        penalty[i, i] += SWAP_PENALTY * len(having)
+        penalty[j, j] += SWAP_PENALTY * gains
+        penalty[[i, j], [j, i]] -= SWAP_PENALTY * gains
+    w = np.zeros(size)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty + 1e-6 * np.eye(len(w)), x.T @ (p - labels) + penalty @ w)
+        curve, slope = penalty.copy(), penalty @ w
+        for x, y in blocks():
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            curve += (x.T * (p * (1 - p))) @ x
+            slope += x.T @ (p - y)
+        step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
-    weights[np.flatnonzero(chosen)] = w[:-1]
+    weights[words_used] = w[:-1]
     return weights, float(w[-1])
 
 
