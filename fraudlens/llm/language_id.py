@@ -21,6 +21,8 @@ from fraudlens.llm.links import written
 from fraudlens.llm.text_arrays import _LOWER, _binary, slices
 
 BUCKETS = 1 << 16
+#: Hosts with a greater share of all rows count as large.
+LARGE_HOST = 1 / 1_000
 PRIOR_WEIGHT = 10.0
 #: Neighbouring trigrams overlap, so each counts as a third of an observation.
 TEXT_WEIGHT = 1 / 3
@@ -97,6 +99,19 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_host_rates(rows: DataFrame, hosts: DataFrame, n_rows: float) -> DataFrame:
+    """``rows`` with their host's rates, null where there is no host.
+
+    At most ``1 / LARGE_HOST`` hosts can hold more than that share of all rows.
+    They are broadcast, and the rows of all other hosts are shuffled.
+    """
+    large = hosts.where(F.col("n_rows") > n_rows * LARGE_HOST).select("host", "host_rates")
+    met = rows.join(F.broadcast(large), "host", "left")
+    apart = "host IS NOT NULL AND host_rates IS NULL"
+    others = met.where(apart).drop("host_rates").join(hosts.select("host", "host_rates"), "host", "left")
+    return met.where(f"NOT ({apart})").unionByName(others)
+
+
 def identified(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
     """``rows`` with ``language`` and its ``probability``, text and other evidence combined.
 
@@ -110,10 +125,10 @@ def identified(rows: DataFrame, languages: list[str], model: np.ndarray) -> Data
     scored = scored.withColumn("guess", F.expr("if(array_min(likelihood) < array_max(likelihood), array_position(likelihood, array_max(likelihood)), NULL)"))
     counts = [F.count_if(F.col("guess") == i + 1).cast("double").alias(f"n{i}") for i in range(len(languages))]
     names = [f"n{i}" for i in range(len(languages))]
-    hosts = scored.where("host IS NOT NULL").groupBy("host").agg(*counts)
+    hosts = scored.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("n_rows"), *counts)
     hosts = hosts.withColumn("domain", F.expr("substring_index(host, '.', -2)")).withColumn("suffix", F.expr("substring_index(host, '.', -1)"))
-    declared = written(scored.groupBy("declared").agg(*counts), "declared-languages")
-    total = declared.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in names]).first()
+    declared = written(scored.groupBy("declared").agg(F.count("*").alias("n_rows"), *counts), "declared-languages")
+    *total, n_rows = declared.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in (*names, "n_rows")]).first()
     prior = [(n + 1) / (sum(total) + len(languages)) for n in total]
     rates = F.array(*[F.lit(p) for p in prior])
     for level in ("suffix", "domain", "host"):
@@ -125,7 +140,7 @@ def identified(rows: DataFrame, languages: list[str], model: np.ndarray) -> Data
         hosts = hosts.withColumn(f"{level}_rates", rates)
         rates = F.col(f"{level}_rates")
     said = declared.where("declared IS NOT NULL").select("declared", F.array(*[(F.col(c) + 0.1) / (total[i] + 1) for i, c in enumerate(names)]).alias("said"))
-    found = scored.join(hosts.select("host", "host_rates"), "host", "left").join(said, "declared", "left")
+    found = _with_host_rates(scored, written(hosts.select("host", "host_rates", "n_rows"), "host-rates"), n_rows).join(said, "declared", "left")
     even = F.array(*[F.lit(1.0)] * len(languages))
     found = found.withColumn("host_rates", F.coalesce("host_rates", F.array(*[F.lit(p) for p in prior]))).withColumn("said", F.coalesce("said", even))
     found = found.withColumn("evidence", F.expr(f"transform(likelihood, (l, i) -> l * {TEXT_WEIGHT} + ln(host_rates[i]) + ln(said[i]))"))
