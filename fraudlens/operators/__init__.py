@@ -6,6 +6,7 @@ from fraudlens.operators.classes import (
     class_rates,
     class_totals,
     class_weights,
+    feature_shift,
     utc_day,
     with_class_weights,
 )
@@ -22,11 +23,14 @@ from fraudlens.operators.correlation import (
 from fraudlens.operators.cumulative import running_totals
 from fraudlens.operators.metrics import (
     binned_roc_auc,
+    calibration_table,
     class_report,
     confusion,
     evaluate,
+    pr_curve,
     roc_auc,
     roc_curve,
+    threshold_report,
     weighted_metrics,
 )
 from fraudlens.operators.model import (

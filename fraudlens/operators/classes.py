@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions import guarded_ratio
-from fraudlens.schema import LABEL
+from fraudlens.schema import FEATURES, LABEL
 
 
 def class_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -116,3 +116,30 @@ def utc_day(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     days = F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def feature_shift(df: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Count, mean and deviation of each feature per class, and their standardised difference.
+
+    Missing and infinite values are left out feature by feature. Values are
+    laid out by feature position within the scan and combined before the
+    shuffle, so only one small state per feature and partition moves.
+    """
+    values = F.array(*[F.col(f"`{f}`").cast("double") for f in features])
+    long = df.filter(F.col(label).isin(0, 1)).select(label, F.posexplode(values).alias("at", "x"))
+    sides = [(name, F.when(F.col(label) == c, F.col("x"))) for c, name in ((0, "neg"), (1, "pos"))]
+    stats = long.filter(F.abs("x") < float("inf")).groupBy("at").agg(
+        *[f(x).alias(f"{part}_{name}") for name, x in sides for part, f in (("n", F.count), ("mean", F.avg), ("sd", F.stddev_samp))]
+    )
+    wanted = df.sparkSession.createDataFrame(list(enumerate(features)), "at int, feature string")
+    pooled = F.sqrt((F.col("sd_neg") * F.col("sd_neg") + F.col("sd_pos") * F.col("sd_pos")) / 2)
+    return wanted.join(F.broadcast(stats), "at", "left").select(
+        "feature",
+        F.coalesce("n_neg", F.lit(0)).alias("n_neg"),
+        "mean_neg",
+        "sd_neg",
+        F.coalesce("n_pos", F.lit(0)).alias("n_pos"),
+        "mean_pos",
+        "sd_pos",
+        guarded_ratio(F.col("mean_pos") - F.col("mean_neg"), pooled).alias("std_diff"),
+    )

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions import guarded_ratio
+from fraudlens.functions import guarded_ratio, is_usable
 from fraudlens.operators.cumulative import running_totals
 from fraudlens.schema import LABEL
 
@@ -215,6 +215,75 @@ def roc_curve(
     return curve.unionByName(origin)
 
 
+def pr_curve(df: DataFrame, label: str = LABEL, score: str = "margin", group_cols=()) -> DataFrame:
+    """Exact precision-recall points per group, one per distinct score.
+
+    ``(groups, threshold, tp, fp, precision, recall, average_precision)``. The
+    average weights each point's precision by the recall it adds, without
+    interpolation. It and the recall are NULL in a group without positives.
+    """
+    groups = list(group_cols)
+    used = df.filter(F.col(label).isin(0, 1) & is_usable(score))
+    cum = running_totals(_by_score(used, groups, label, score, None), groups, score, ["pos", "neg"])
+    precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
+    cum = cum.withColumn("precision", precision)
+    totals = cum.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum(F.col("precision") * F.col("pos")).alias("_area"))
+    positives = F.col("_P").cast("double")
+    return _attach_totals(cum, totals, groups, ["_P", "_area"]).select(
+        *groups,
+        F.col(score).alias("threshold"),
+        F.col("cum_pos").cast("long").alias("tp"),
+        F.col("cum_neg").cast("long").alias("fp"),
+        "precision",
+        guarded_ratio(F.col("cum_pos").cast("double"), positives).alias("recall"),
+        guarded_ratio(F.col("_area"), positives).alias("average_precision"),
+    )
+
+
+def threshold_report(df: DataFrame, thresholds, label: str = LABEL, score: str = "probability", group_cols=()) -> DataFrame:
+    """Confusion counts, precision and recall of flagging scores above each threshold.
+
+    All thresholds are counted in one aggregate, and every group keeps its rows.
+    """
+    y, s = F.col(label), F.col(score)
+    counts = [F.count_if((y == c) & is_usable(score)).alias(f"n{c}") for c in (0, 1)]
+    counts += [
+        F.count_if((y == c) & is_usable(score) & (s > F.lit(float(t)))).alias(f"above{c}_{i}") for i, t in enumerate(thresholds) for c in (0, 1)
+    ]
+
+    def row(i: int, threshold: float) -> Column:
+        tp, fp = F.col(f"above1_{i}"), F.col(f"above0_{i}")
+        precision, recall, _ = _class_metrics(F.col("n1"), tp + fp, tp)
+        return F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            tp.alias("tp"),
+            fp.alias("fp"),
+            (F.col("n1") - tp).alias("fn"),
+            (F.col("n0") - fp).alias("tn"),
+            precision.alias("precision"),
+            recall.alias("recall"),
+        )
+
+    rows = F.array(*[row(i, t) for i, t in enumerate(thresholds)])
+    return df.groupBy(*group_cols).agg(*counts).select(*group_cols, F.inline(rows))
+
+
+def calibration_table(df: DataFrame, label: str = LABEL, probability: str = "probability", group_cols=(), bins: int = 10) -> DataFrame:
+    """Mean predicted probability and observed share of positives per group and bin.
+
+    Bin ``k`` starts at ``k / bins``; the last one includes 1.
+    """
+    p = F.col(probability)
+    number = sum(((p >= F.lit(k / bins)).cast("int") for k in range(1, bins)), F.lit(0))
+    used = df.filter(F.col(label).isin(0, 1) & p.between(0.0, 1.0))
+    return used.groupBy(*group_cols, number.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(label) == 1).alias("n_pos"),
+        F.avg(p).alias("mean_probability"),
+        F.avg(F.col(label).cast("double")).alias("fraud_share"),
+    )
+
+
 def roc_auc(
     df: DataFrame,
     label: str = LABEL,

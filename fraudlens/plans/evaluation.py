@@ -11,6 +11,8 @@ from fraudlens.tables import CARD_TXN, MODEL_TERMS, SCORES, load
 
 RUN = ["run_id"]
 SAVED_MODEL = "cc-lr-weighted-v1"
+#: Operating points that fraud review chooses from.
+THRESHOLDS = (0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99)
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,21 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.roc_curve(_scores(spark, data_dir), LABEL, "margin", RUN)
 
 
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact precision-recall points and average precision per run."""
+    return op.pr_curve(_scores(spark, data_dir), LABEL, "margin", RUN)
+
+
+def threshold_report(spark: SparkSession, data_dir: str, thresholds=THRESHOLDS) -> DataFrame:
+    """What flagging above each probability threshold would catch and miss, per run."""
+    return op.threshold_report(_scores(spark, data_dir), thresholds, LABEL, "probability", RUN)
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability against the observed fraud share, per run and tenth."""
+    return op.calibration_table(_scores(spark, data_dir), LABEL, "probability", RUN)
+
+
 def run_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One evaluation row per run: counts, exact AUC, weighted F1/precision/recall."""
     ev = op.evaluate(_scores(spark, data_dir), LABEL, "margin", "prediction", RUN)

@@ -110,6 +110,41 @@ UNION ALL
 SELECT run_id, NULL, 0, 0, CASE WHEN n > 0 THEN 0.0 END, CASE WHEN p > 0 THEN 0.0 END FROM t
 """
 
+PR_CURVE_SQL = f"""
+WITH used AS (SELECT run_id, margin, Class FROM txn_scores WHERE Class IN (0, 1) AND margin IS NOT NULL AND NOT {is_nan('margin')}),
+s AS (SELECT run_id, margin, sum(Class) AS pos, sum(1 - Class) AS neg FROM used GROUP BY 1, 2),
+c AS (
+  SELECT run_id, margin, pos, sum(pos) OVER (PARTITION BY run_id) AS p,
+         sum(pos) OVER (PARTITION BY run_id ORDER BY margin DESC) AS tp,
+         sum(neg) OVER (PARTITION BY run_id ORDER BY margin DESC) AS fp
+  FROM s
+)
+SELECT run_id, margin AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       tp / CAST(tp + fp AS DOUBLE) AS precision, CASE WHEN p > 0 THEN tp / CAST(p AS DOUBLE) END AS recall,
+       CASE WHEN p > 0 THEN sum(tp / CAST(tp + fp AS DOUBLE) * pos / p) OVER (PARTITION BY run_id) END AS average_precision
+FROM c
+"""
+
+THRESHOLD_REPORT_SQL = f"""
+WITH t AS (SELECT CAST(unnest([0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]) AS DOUBLE) AS threshold),
+used AS (SELECT run_id, CASE WHEN NOT {is_nan('probability')} THEN probability END AS p, Class FROM txn_scores),
+c AS (
+  SELECT run_id, threshold, count(*) FILTER (WHERE Class = 1 AND p > threshold) AS tp,
+         count(*) FILTER (WHERE Class = 0 AND p > threshold) AS fp,
+         count(*) FILTER (WHERE Class = 1 AND p <= threshold) AS fn,
+         count(*) FILTER (WHERE Class = 0 AND p <= threshold) AS tn
+  FROM used, t GROUP BY 1, 2
+)
+SELECT *, {_ratio('tp', '(tp + fp)')} AS precision, {_ratio('tp', '(tp + fn)')} AS recall FROM c
+"""
+
+CALIBRATION_TABLE_SQL = """
+SELECT run_id, CAST(len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], lambda e: e <= probability)) AS INTEGER) AS bin,
+       count(*) AS n, count(*) FILTER (WHERE Class = 1) AS n_pos,
+       avg(probability) AS mean_probability, count(*) FILTER (WHERE Class = 1) / CAST(count(*) AS DOUBLE) AS fraud_share
+FROM txn_scores WHERE Class IN (0, 1) AND probability BETWEEN 0 AND 1 GROUP BY 1, 2
+"""
+
 RUN_METRICS_SUMMARY_SQL = f"""
 WITH counts AS (
   SELECT run_id, CAST(count(*) AS BIGINT) AS n_rows,

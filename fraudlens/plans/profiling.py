@@ -96,6 +96,11 @@ def target_correlations_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.target_correlations(_txn(spark, data_dir), LABEL, FEATURES)
 
 
+def feature_shift_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's mean differs between the classes, in standard deviations."""
+    return op.feature_shift(_txn(spark, data_dir))
+
+
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 features of each complete row as one ordered array."""
     return op.assemble(_txn(spark, data_dir))

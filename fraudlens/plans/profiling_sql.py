@@ -112,3 +112,17 @@ LATE_ARRIVALS_SQL = """
 SELECT id, txn_ts, load_ts, (epoch_us(load_ts) - epoch_us(txn_ts)) / 3600000000.0 AS delay_hours
 FROM card_txn WHERE epoch_us(load_ts) - epoch_us(txn_ts) > 86400000000
 """
+
+
+def _shift(f: str) -> str:
+    value = f"CASE WHEN abs({clean(f)}) < CAST('infinity' AS DOUBLE) THEN CAST({f} AS DOUBLE) END"
+    return f"""
+SELECT '{f}' AS feature, *, CASE WHEN sd_neg + sd_pos > 0 THEN (mean_pos - mean_neg) / sqrt((sd_neg ** 2 + sd_pos ** 2) / 2) END AS std_diff
+FROM (
+  SELECT count(x) FILTER (WHERE Class = 0) AS n_neg, avg(x) FILTER (WHERE Class = 0) AS mean_neg, stddev_samp(x) FILTER (WHERE Class = 0) AS sd_neg,
+         count(x) FILTER (WHERE Class = 1) AS n_pos, avg(x) FILTER (WHERE Class = 1) AS mean_pos, stddev_samp(x) FILTER (WHERE Class = 1) AS sd_pos
+  FROM (SELECT Class, {value} AS x FROM card_txn) v
+) s"""
+
+
+FEATURE_SHIFT_BY_CLASS_SQL = "\nUNION ALL\n".join(_shift(f) for f in FEATURES)

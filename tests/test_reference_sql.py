@@ -40,6 +40,10 @@ CASES = [
     (profiling.exact_duplicate_rows, profiling_sql.EXACT_DUPLICATE_ROWS_SQL),
     (profiling.id_version_conflicts, profiling_sql.ID_VERSION_CONFLICTS_SQL),
     (profiling.late_arrivals, profiling_sql.LATE_ARRIVALS_SQL),
+    (profiling.feature_shift_by_class, profiling_sql.FEATURE_SHIFT_BY_CLASS_SQL),
+    (evaluation.pr_curve, evaluation_sql.PR_CURVE_SQL),
+    (evaluation.threshold_report, evaluation_sql.THRESHOLD_REPORT_SQL),
+    (evaluation.calibration_table, evaluation_sql.CALIBRATION_TABLE_SQL),
     (screening.correlation_matrix, screening_sql.CORRELATION_MATRIX_SQL),
     (screening.matrix_wide, screening_sql.MATRIX_WIDE_SQL),
     (screening.correlation_report, screening_sql.CORRELATION_REPORT_SQL),
