@@ -8,7 +8,7 @@ from fraudlens.functions.numeric import (
     guarded_ratio,
     is_usable,
     pearson_from_moments,
-    round_half_away,
+    round_as_printed,
 )
 from fraudlens.functions.labels import class_name, direction
 
@@ -19,7 +19,7 @@ __all__ = [
     "guarded_ratio",
     "is_usable",
     "pearson_from_moments",
-    "round_half_away",
+    "round_as_printed",
     "class_name",
     "direction",
 ]

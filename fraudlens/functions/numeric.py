@@ -47,10 +47,18 @@ def pearson_from_moments(sxy: Column, sxx: Column, syy: Column) -> Column:
     return F.when((sxx > 0) & (syy > 0), clipped)
 
 
-def round_half_away(c: Column | str, digits: int) -> Column:
-    """Round to ``digits`` decimals, an exact tie going away from zero.
+def round_as_printed(c: Column | str, digits: int, ties_to_even: bool = True) -> Column:
+    """Round a value from -1 to 1 to at most 4 ``digits`` as printing it does.
 
-    Spark's ``round`` rounds half up on the decimal value of the double, which
-    is the away-from-zero rule for both signs.
+    The exact binary value decides, not its shortest decimal text: 0.015 is
+    stored just below and gives 0.01. A value exactly halfway goes to the even
+    digit, or away from zero without ``ties_to_even``. Spark's own rounding works on the decimal text. The value is split
+    into a short leading part and a rest, so that both scale without error.
     """
-    return F.round(_col(c), digits)
+    x, scale = F.abs(_col(c)), 10**digits
+    head = F.floor(x * 2**27) / F.lit(2.0**27)
+    below = F.floor(x * scale).cast("double")
+    beyond_half = (head * (2 * scale) - (below * 2 + 1)) + (x - head) * (2 * scale)
+    up = (beyond_half > 0) | ((beyond_half == 0) & ((below % 2 == 1) | F.lit(not ties_to_even)))
+    size = (below + up.cast("int")) / F.lit(float(scale))
+    return F.when((_col(c) < 0) & (size > 0), -size).otherwise(size)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions import all_usable, class_name, direction, round_half_away
+from fraudlens.functions import all_usable, class_name, direction, round_as_printed
 from fraudlens.schema import FEATURES, ID, LABEL
 
 
@@ -52,7 +52,7 @@ def assemble(df: DataFrame, features=FEATURES, out: str = "features", keep=(ID,
     )
 
 
-def with_direction(corrs: DataFrame, digits: int = 2, corr: str = "corr", out: str | None = None) -> DataFrame:
+def with_direction(corrs: DataFrame, digits: int = 2, corr: str = "corr", out: str | None = None, ties_to_even: bool = True) -> DataFrame:
     """Tag each correlation as 'positive' or 'non-positive' and add a rounded copy."""
     name = out or f"corr_{digits}dp"
-    return corrs.withColumn("direction", direction(corr)).withColumn(name, round_half_away(corr, digits))
+    return corrs.withColumn("direction", direction(corr)).withColumn(name, round_as_printed(corr, digits, ties_to_even))

@@ -117,11 +117,11 @@ def correlation_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_features_bar_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar chart rows of all saved label correlations, ranked by signed value."""
     ranked = op.rank_features(_saved_label_corrs(spark, data_dir))
-    return op.with_direction(ranked, 2).select("rank", "feature", "corr", "direction", "corr_2dp")
+    return op.with_direction(ranked, 2, ties_to_even=False).select("rank", "feature", "corr", "direction", "corr_2dp")
 
 
 def top_features_bar_data(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Bar chart rows of the five largest absolute label correlations of the staged table."""
     top = op.top_features(_table_label_corrs(spark, data_dir), k)
-    return op.with_direction(top, 4).select("rank", "feature", "corr", "direction", "corr_4dp")
+    return op.with_direction(top, 4, ties_to_even=False).select("rank", "feature", "corr", "direction", "corr_4dp")
 

@@ -84,13 +84,13 @@ TOP_FEATURES_SQL = _top(_SAVED)
 TOP_FEATURES_ENTRY_SQL = _top(_TABLE)
 
 CORRELATION_DIRECTION_SQL = f"""
-SELECT feature, corr, {_direction()} AS direction, round(corr, 2) AS corr_2dp FROM ({_SAVED}) c
+SELECT feature, corr, {_direction()} AS direction, CAST(format('{{:.2f}}', corr) AS DOUBLE) AS corr_2dp FROM ({_SAVED}) c
 """
 
 ALL_FEATURES_BAR_DATA_SQL = f"""
-SELECT rank, feature, corr, {_direction()} AS direction, round(corr, 2) AS corr_2dp FROM ({_ranked(_SAVED)}) r
+SELECT rank, feature, corr, {_direction()} AS direction, CAST(format('{{:.2f}}', corr) AS DOUBLE) AS corr_2dp FROM ({_ranked(_SAVED)}) r
 """
 
 TOP_FEATURES_BAR_DATA_SQL = f"""
-SELECT rank, feature, corr, {_direction()} AS direction, round(corr, 4) AS corr_4dp FROM ({_top(_TABLE)}) r
+SELECT rank, feature, corr, {_direction()} AS direction, CAST(format('{{:.4f}}', corr) AS DOUBLE) AS corr_4dp FROM ({_top(_TABLE)}) r
 """
