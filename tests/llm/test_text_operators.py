@@ -136,12 +136,14 @@ def test_toxicity_ignores_who_is_mentioned(spark):
     assert got[1] > 0.5 > got[2] and abs(got[2] - got[3]) < 0.1 and got[4] == got[5]
 
 
-def test_language_evidence(spark):
+@pytest.mark.parametrize("large_share", [1 / 1_000, 1])
+def test_language_evidence(spark, monkeypatch, large_share):
+    monkeypatch.setattr(language_id, "LARGE_HOST", large_share)
     rows = [("xx", "kalo mitu rena " * 20), ("yy", "zorb quax vlim " * 20)]
     model = language_id.text_model(spark.createDataFrame(rows, "lang string, text string"))
     asked = [(1, "mitu kalo rena", None, None), (2, None, "yy", "a.example.org")] + [(10 + i, "zorb vlim quax zorb", "yy", "a.example.org") for i in range(20)]
     got = {r.n: r.language for r in language_id.identified(spark.createDataFrame(asked, "n long, text string, declared string, host string"), *model).collect()}
-    assert got[1] == "xx" and got[2] == "yy" and got[10] == "yy"
+    assert len(got) == len(asked) and got[1] == "xx" and got[2] == "yy" and got[10] == "yy"
 
 
 def test_pieces_decode_losslessly(spark):
