@@ -3,16 +3,17 @@
 A BPE model joins neighbouring pieces, best score first. Here each candidate
 merge is skipped with chance ``dropout``, decided by a keyed hash, not by a
 random generator: the same seed gives the same pieces on every run and machine.
-The key holds one of ``VARIANTS`` draws per document, so a word is cut
-differently in different documents while a worker needs to cut each word only
-once per draw. Whatever is skipped, decoding gives the text back exactly:
-characters without a piece become bytes, a literal ``U+2581`` too.
+The key holds the document and the word's place in it, so every occurrence of a
+word is drawn anew. A worker keeps how a word is cut for given skips, which are
+few. Whatever is skipped, decoding gives the text back exactly: characters
+without a piece become bytes, a literal ``U+2581`` too.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,17 +22,56 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.text_arrays import slices
+from fraudlens.llm.text_arrays import mix, slices
 
-VARIANTS = 4
 DROPOUT = 0.1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
+#: Longer words are cut each time they occur.
+CACHED_CHARS = 40
+#: Candidate merges that one draw covers; if it skips none of them, another draw follows.
+REACH = 512
 
 SPACE = "\u2581"
 _UNITS = re.compile(r" ?[^ \n]+|[ \n]")
 #: Stands for a ``SPACE`` character that the text itself holds; no piece contains it.
 _LITERAL = "\0\0"
 _MASK = (1 << 64) - 1
+_STEP = 0x9E3779B97F4A7C15
+
+
+class Skips:
+    """Which candidate merges of a word are skipped, each with chance ``dropout``.
+
+    A draw is the number of candidates that pass before the next skipped one.
+    """
+
+    def __init__(self, dropout: float):
+        chance, self.bounds = 1.0, []
+        for _ in range(REACH):
+            chance *= 1.0 - dropout
+            self.bounds.append(-int(chance * (1 << 53)))
+        self._bounds = np.array(self.bounds)
+
+    def first(self, keys: np.ndarray) -> np.ndarray:
+        """The first draw of each key."""
+        return np.searchsorted(self._bounds, -(mix(keys) >> np.uint64(11)).astype(np.int64))
+
+    def places(self, key: int, end: int) -> Iterator[int]:
+        """The skipped ones of ``end`` candidates in order, then a number not below ``end``."""
+        at = 0
+        while at < end:
+            key ^= key >> 30
+            key = key * 0xBF58476D1CE4E5B9 & _MASK
+            key ^= key >> 27
+            key = key * 0x94D049BB133111EB & _MASK
+            key ^= key >> 31
+            passed = bisect_left(self.bounds, -(key >> 11))
+            at += passed
+            if passed < REACH:
+                yield at
+                at += 1
+            key = key + _STEP & _MASK
+        yield at
 
 
 class Pieces:
@@ -59,6 +99,13 @@ class Pieces:
 
     def cut(self, unit: str, dropout: float, key: int) -> list[int]:
         """Ids of one word with its leading blank, merged best score first."""
+        return self.merged(unit, Skips(dropout).places(key & _MASK, 3 * len(unit)))[0]
+
+    def merged(self, unit: str, skips: Iterator[int]) -> tuple[list[int], int]:
+        """Ids of one word without the merges of the numbers ``skips``, and how many came up.
+
+        At most three merges come up for each character.
+        """
         chars = [_LITERAL if c == SPACE else SPACE if c == " " else c for c in unit]
         n, scores = len(chars), self.scores
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -67,15 +114,15 @@ class Pieces:
             if held := scores.get(joined := chars[i] + chars[i + 1]):
                 agenda.append((held[0], i, i + 1, joined, held[1]))
         heapq.heapify(agenda)
-        limit = int(dropout * (1 << 32))
+        seen, skipped = 0, next(skips)
         while agenda:
-            _, left, right, joined, number = heapq.heappop(agenda)
+            _, left, right, joined, _ = heapq.heappop(agenda)
             if after[left] != right or chars[left] + chars[right] != joined:
                 continue
-            if limit:
-                drawn = ((key ^ (number << 20 | left)) * 0x9E3779B97F4A7C15) & _MASK
-                if ((drawn ^ drawn >> 29) * 0xBF58476D1CE4E5B9 & _MASK) >> 32 < limit:
-                    continue
+            seen += 1
+            if seen > skipped:
+                skipped = next(skips)
+                continue
             chars[left], chars[right] = joined, ""
             follower = after[left] = after[right]
             if follower < n:
@@ -91,7 +138,7 @@ class Pieces:
                 ids.append(scores[piece][1])
             elif piece:
                 ids.extend(self.byte_ids[b] for b in (SPACE if piece == _LITERAL else " " if piece == SPACE else piece).encode())
-        return ids
+        return ids, seen
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids were made from."""
@@ -102,32 +149,55 @@ class Pieces:
 
 
 class _Cuts(dict):
-    """Words cut so far under one draw, as packed ids."""
+    """Words cut so far: packed ids and the number of merges that came up, by word and skips."""
 
-    def __init__(self, pieces: Pieces, dropout: float, key: int):
+    def __init__(self, pieces: Pieces, dropout: float):
         super().__init__()
-        self.pieces, self.dropout, self.key = pieces, dropout, key
+        self.pieces, self.skips = pieces, Skips(dropout)
 
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= CACHED_WORDS // VARIANTS:
+    def __missing__(self, asked: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+        unit, skips = asked
+        if len(unit) > CACHED_CHARS:
+            return b"", REACH + 1
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.pieces.cut(unit, self.dropout, self.key), dtype=np.int32).tobytes()
-        if len(unit) <= 40:
-            self[unit] = ids
-        return ids
-
-
-def _encoder(model: bytes, dropout: float, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        ids, seen = self.pieces.merged(unit, iter((*skips, 3 * len(unit))))
+        self[asked] = held = np.array(ids, dtype=np.int32).tobytes(), seen
+        return held
+
+    def drawn(self, unit: str, key: int) -> bytes:
+        """The word's ids with the skips that ``key`` draws."""
+        places = self.skips.places(key, 3 * len(unit))
+        if len(unit) > CACHED_CHARS:
+            return np.array(self.pieces.merged(unit, places)[0], dtype=np.int32).tobytes()
+        skips: tuple[int, ...] = ()
+        while True:
+            ids, seen = self[unit, skips]
+            if (place := next(places)) >= seen:
+                return ids
+            skips += (place,)
+
+    def text(self, text: str, key: int) -> np.ndarray:
+        """Ids of a whole text; ``key`` stands for the document."""
+        units = _UNITS.findall(" " + text)
+        keys = np.arange(1, len(units) + 1, dtype=np.uint64) * np.uint64(_STEP) ^ mix(np.array([key & _MASK], dtype=np.uint64))
+        parts = []
+        for unit, own, first in zip(units, keys.tolist(), self.skips.first(keys).tolist()):
+            ids, seen = self[unit, ()]
+            parts.append(ids if first >= seen else self.drawn(unit, own))
+        return np.frombuffer(b"".join(parts), dtype=np.int32)
+
+
+def _encoder(model: bytes, dropout: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
-        cuts = [_Cuts(pieces, dropout, (seed * VARIANTS + v + 1) * 0xD6E8FEB86659FD93 & _MASK) for v in range(VARIANTS)]
+        cuts = _Cuts(pieces, dropout)
         for batch in batches:
             for lo, hi in slices(batch.column(2)):
-                draws = batch.column(1).slice(lo, hi - lo).to_pylist()
+                keys = batch.column(1).slice(lo, hi - lo).to_pylist()
                 parts, same = [], []
-                for draw, text in zip(draws, batch.column(2).slice(lo, hi - lo).to_pylist()):
-                    cut = cuts[draw]
-                    ids = np.frombuffer(b"".join([cut[unit] for unit in _UNITS.findall(" " + text)]) if text else b"", dtype=np.int32)
+                for key, text in zip(keys, batch.column(2).slice(lo, hi - lo).to_pylist()):
+                    ids = cuts.text(text, key) if text else np.empty(0, np.int32)
                     parts.append(ids)
                     same.append(pieces.decode(ids) == (text or ""))
                 ends = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
@@ -144,7 +214,7 @@ def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     says that decoding the pieces gave the text back. A null or empty text has
     no pieces.
     """
-    rows = docs.select(F.col(id_col).alias("row"), F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(VARIANTS)).cast("int").alias("draw"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("row"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("key"), F.col(text_col).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    out = rows.mapInArrow(_encoder(model, dropout, seed), f"row {kind}, pieces array<int>, lossless boolean")
+    out = rows.mapInArrow(_encoder(model, dropout), f"row {kind}, pieces array<int>, lossless boolean")
     return out.select(F.col("row").alias(id_col), F.size("pieces").cast("bigint").alias("n_pieces"), "pieces", "lossless")

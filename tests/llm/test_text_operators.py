@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from fraudlens.llm import chat_format, decontamination, host_quality, jaccard_join, language_id, line_dedup, merge_dropout, suffix_repeats, toxicity, window_repeats
 
@@ -157,3 +158,20 @@ def test_pieces_decode_losslessly(spark):
     pieces = merge_dropout.Pieces(model)
     plain, cut = (pieces.cut(" international", d, 12345) for d in (0.0, 1.0))
     assert len(plain) < len(cut) and pieces.decode(np.array(cut)) == "international"
+
+
+def test_every_occurrence_of_a_word_is_cut_anew(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = spark.createDataFrame([(i, " ".join(["international"] * 200)) for i in range(20)], "doc_id long, text string")
+    names = sentencepiece.SentencePieceProcessor(model_proto=model)
+    plain, merges = merge_dropout.Pieces(model).merged(" international", iter([99]))
+    cuts = []
+    for r in merge_dropout.encoded(docs, model, dropout=0.1).collect():
+        starts = [k for k, i in enumerate(r.pieces) if names.id_to_piece(i).startswith(merge_dropout.SPACE)] + [len(r.pieces)]
+        own = [tuple(r.pieces[a:b]) for a, b in zip(starts, starts[1:])]
+        assert len(own) == 200 and len(set(own)) > 4
+        cuts += own
+    assert len(set(cuts)) > 20
+    assert cuts.count(tuple(plain)) / len(cuts) > 0.9**merges - 0.05
+    assert {tuple(r.pieces) for r in merge_dropout.encoded(docs, model, dropout=0.0).collect()} == {tuple(plain * 200)}
