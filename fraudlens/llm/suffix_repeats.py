@@ -3,10 +3,14 @@
 Of all suffixes only those at minimiser positions are retained: a position is
 kept if its three-word hash is the smallest in some window of ``WINDOW``
 positions. The choice depends on content alone, so two copies of a passage keep
-the same positions. Suffixes are sorted by the hash of their first ``HEAD``
-words and compared with a neighbour. Matches are then extended word by word to
-the left and right in the whole texts. Every passage of ``MIN_WORDS`` words or
-more has a retained suffix whose head lies inside it, so none is missed.
+the same positions. Every passage of ``MIN_WORDS`` words or more has a retained
+suffix whose first ``HEAD`` words, its head, lie inside it.
+
+A head can be far more common than the passages around it. So where another
+document has the head too, all runs of ``MIN_WORDS`` words that the position
+stands for are sorted by their hash, and each is compared with a neighbour that
+has the same run. Matches are then extended word by word to the left and right
+in the whole texts. No run that two documents share is missed.
 """
 
 from __future__ import annotations
@@ -53,7 +57,29 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if rows:
                 place = pa.array(np.concatenate(places).astype(np.int32))
                 key = pa.array(np.concatenate(keys).view(np.int64))
-                yield pa.RecordBatch.from_arrays([key, batch.column(0).take(pa.array(np.concatenate(rows))), place, place, place], names=["key", "id", "low", "at", "high"])
+                yield pa.RecordBatch.from_arrays([key, batch.column(0).take(pa.array(np.concatenate(rows))), place], names=["key", "id", "at"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of ``MIN_WORDS`` words whose retained position is among the places given."""
+    for batch in batches:
+        for lo, hi in slices(batch.column(1)):
+            hashes, first = words(batch.column(1).slice(lo, hi - lo))
+            rows, places, keys = [], [], []
+            for i, heads in enumerate(batch.column(2).slice(lo, hi - lo)):
+                own = hashes[first[i] : first[i + 1]]
+                if len(own) < MIN_WORDS:
+                    continue
+                runs = shingles(own, MIN_WORDS)
+                views = np.lib.stride_tricks.sliding_window_view(shingles(own, _SELECT), WINDOW)[: len(runs)]
+                at = np.flatnonzero(np.isin(views.argmin(axis=1) + np.arange(len(runs)), heads.values.to_numpy()))
+                rows.append(np.full(len(at), lo + i))
+                places.append(at)
+                keys.append(runs[at])
+            if rows:
+                place = pa.array(np.concatenate(places).astype(np.int32))
+                key = pa.array(np.concatenate(keys).view(np.int64))
+                yield pa.RecordBatch.from_arrays([key, batch.column(0).take(pa.array(np.concatenate(rows))), place], names=["key", "id", "at"])
 
 
 def _same(one: np.ndarray, two: np.ndarray) -> int:
@@ -98,8 +124,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text match nothing; rows that share an id aren't compared.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    kept = written(texts.mapInArrow(_suffixes, "key bigint, id bigint, low int, at int, high int"), "suffixes")
-    pairs = with_edges(written(neighbours(kept.withColumn("context", F.lit(0))), "suffix-pairs"))
+    kept = written(texts.mapInArrow(_suffixes, "key bigint, id bigint, at int"), "suffixes")
+    common = kept.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("two")).where("one != two").select("key")
+    heads = kept.join(common, "key").groupBy("id").agg(F.collect_set("at").alias("heads"))
+    runs = written(texts.join(heads, "id").select("id", "text", "heads").mapInArrow(_runs, "key bigint, id bigint, at int"), "runs")
+    pairs = with_edges(written(neighbours(runs.select("*", F.col("at").alias("low"), F.col("at").alias("high"), F.lit(0).alias("context"))), "run-pairs"))
     pairs = written(pairs.groupBy("id", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("places")), "passage-pairs")
     needed = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
     texts = written(texts.join(needed, "id", "left_semi"), "passage-texts")

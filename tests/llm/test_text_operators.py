@@ -97,6 +97,18 @@ def test_shared_passages(docs, search):
     assert search(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("before, after", [(0, 5), (5, 0), (3, 2)])
+def test_passages_around_a_common_line(spark, before, after):
+    """Pairs share a few words beside a line of 45 words that all documents have."""
+    line, rows = prose(45, 20), []
+    for i in range(80):
+        head, tail = (prose(before, 500 + i // 2), prose(after, 700 + i // 2))
+        rows.append((i * 37 % 80, f"{prose(30, 1000 + i)} {head} {line} {tail} {prose(30, 2000 + i)}"))
+    pairs = {(rows[i][0], rows[i ^ 1][0]) for i in range(80)}
+    got = suffix_repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in got} == pairs
+
+
 def test_benchmark_leaks(spark, docs):
     words = PASSAGE.split()[10:45]
     words[5] = words[20] = "other"
