@@ -88,6 +88,24 @@ def test_repeated_lines(spark):
     assert line_dedup.line_report(docs.limit(0)).count() == 0
 
 
+def test_similar_lines_of_one_template_match_brute_force(spark):
+    """Lines come in pairs over 0.8; lines of different pairs stay just under it."""
+    template, lines = prose(40, 30), []
+    for i in range(150):
+        own = template[:-64] + prose(8, 3000 + i)[:64]
+        lines += [own, "".join("#" if k % 60 == 20 else c for k, c in enumerate(own))]
+    sets = [{x[k : k + 5] for k in range(len(x) - 4)} for x in lines]
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert len(set(group)) > 100
+    got = line_dedup.line_report(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("n_removed = 0").collect()
+    assert {r.doc_id for r in got} == set(group)
+
+
 @pytest.mark.parametrize("search", [suffix_repeats.repeated_passages, window_repeats.similar_passages])
 def test_shared_passages(docs, search):
     rows = search(docs.where("doc_id NOT IN (1, 2)")).collect()
