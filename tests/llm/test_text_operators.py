@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 
 from fraudlens.llm import chat_format, decontamination, host_quality, jaccard_join, language_id, line_dedup, merge_dropout, suffix_repeats, toxicity, window_repeats
+from fraudlens.llm.text_arrays import shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words int, component string"
 
@@ -127,6 +128,19 @@ def test_passages_around_a_common_line(spark, before, after):
     assert {(r.doc_id, r.other_doc_id) for r in got} == pairs
 
 
+@pytest.mark.parametrize("n", [52, 60, 70])
+def test_passages_with_a_changed_word_verify_from_every_token(n):
+    for changed in range(n):
+        words = np.arange(1, n + 1, dtype=np.uint64)
+        other = words.copy()
+        other[changed] = 999
+        one, two = (shingles(np.concatenate((np.arange(k, k + 40, dtype=np.uint64), x, np.arange(k + 50, k + 90, dtype=np.uint64))), 5) for k, x in ((1000, words), (2000, other)))
+        common = np.isin(one, two)
+        alike = 100 * common.sum() >= 80 * (2 * (n - 4) - common.sum())
+        for at in np.flatnonzero(common):
+            assert not alike or window_repeats._passage(one, two, common, at, at)
+
+
 def test_benchmark_leaks(spark, docs):
     words = PASSAGE.split()[10:45]
     words[5] = words[20] = "other"
