@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from fraudlens.llm import chat_format, decontamination, host_quality, jaccard_join, language_id, line_dedup, merge_dropout, suffix_repeats, toxicity, window_repeats
 from fraudlens.llm.text_arrays import shingles
 
@@ -58,6 +59,12 @@ def test_jaccard_components(spark, docs):
     assert jaccard_join.jaccard_components(docs.limit(0)).count() == 0
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (3, prose(60, 40)), (3, prose(60, 41))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(tuple(r) for r in kept.collect()) == sorted({rows[0], *rows[3:]})
+
+
 def test_families_of_near_copies_match_brute_force(spark):
     rows, draw = [], random.Random(0)
     for i in range(120):
