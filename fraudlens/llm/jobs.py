@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import decontamination, host_quality, jaccard_join, language_id, line_dedup, merge_dropout, suffix_repeats, toxicity, window_repeats
+from fraudlens.llm import decontamination, filter_audit, host_quality, jaccard_join, language_id, line_dedup, merge_dropout
+from fraudlens.llm import simhash, source_divergence, suffix_repeats, toxicity, window_repeats
 from fraudlens.tables import load
 
 
@@ -70,3 +71,18 @@ def piece_model(tokenizer_dir: str | None = None) -> bytes:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, paraphrased ones included."""
     return decontamination.benchmark_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents, by fingerprints that differ in two bits or fewer."""
+    return simhash.simhash_components(load(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order."""
+    return filter_audit.interaction_audit(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words mark a source."""
+    return source_divergence.source_divergence(load(spark, data_dir, "documents"))
