@@ -102,7 +102,7 @@ def _close(fps: np.ndarray, run: np.ndarray) -> Iterator[tuple[np.ndarray, np.nd
     short = np.repeat(sizes <= SHORT_RUN, sizes)
     for step in range(1, int(min(SHORT_RUN, sizes.max()))):
         a = np.flatnonzero(short[:-step] & (run[:-step] == run[step:]))
-        a = a[np.bitwise_count(fps[a] ^ fps[a + step]) <= MAX_BITS]
+        a = a[np.bitwise_count((fps[a] ^ fps[a + step]).view(np.uint64)) <= MAX_BITS]
         yield a, a + step
     for lo, size in zip(first[sizes > SHORT_RUN], sizes[sizes > SHORT_RUN]):
         members = fps[lo : lo + size]
