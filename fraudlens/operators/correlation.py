@@ -126,14 +126,19 @@ def correlation_matrix(df: DataFrame, cols=None) -> DataFrame:
     complete = df.filter(all_usable(variables)).select(*[F.col(f"`{v}`").cast("double").alias(v) for v in variables])
     k = len(variables)
     values = [[None] * k for _ in range(k)]
-    # Pearson's r does not change when a column is shifted. Shifting each
-    # column by its mean keeps the one-pass covariance free of cancellation
-    # when a mean is large against the spread.
+    # Pearson's r does not change when a column is shifted or scaled. Taking
+    # off the mean keeps the one-pass covariance free of cancellation when a
+    # mean is large against the spread, and dividing by the deviation keeps
+    # columns of very small scale from counting as constant.
     head = complete.agg(
-        F.count(F.lit(1)).alias("_n"), *[F.avg(v).alias(v) for v in variables]
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(v).alias(v) for v in variables],
+        *[F.stddev_pop(v).alias(f"_d_{v}") for v in variables],
     ).first()
     if head["_n"] >= 2:
-        shifted = complete.select(*[(F.col(v) - F.lit(float(head[v]))).alias(v) for v in variables])
+        shifted = complete.select(
+            *[((F.col(v) - F.lit(float(head[v]))) / F.lit(float(head[f"_d_{v}"] or 1.0))).alias(v) for v in variables]
+        )
         vectors = VectorAssembler(inputCols=variables, outputCol="_v").transform(shifted).select("_v")
         matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
         for i in range(k):

@@ -102,7 +102,7 @@ def evaluate(
     if prediction is not None:
         aggs += [F.sum(f"c_{k}").alias(k) for k in ("n0", "n1", "p0", "p1", "tp0", "tp1")]
     out = cum.groupBy(*groups).agg(*aggs)
-    pn = (F.col("n_pos") * F.col("n_neg")).cast("double")
+    pn = F.col("n_pos").cast("double") * F.col("n_neg")
     cols = [*groups, "n_rows", "n_neg", "n_pos", F.when(pn > 0, F.col("_area") / pn).alias("auc")]
     if prediction is not None:
         p0, r0, f0 = _class_metrics(F.col("n0"), F.col("p0"), F.col("tp0"))

@@ -9,6 +9,8 @@ from fraudlens.plans import (
     evaluation,
     evaluation_sql,
     experiment,
+    monitoring,
+    monitoring_sql,
     profiling,
     profiling_sql,
     sampling,
@@ -74,6 +76,9 @@ CASES = [
     (evaluation.run_metrics_summary, evaluation_sql.RUN_METRICS_SUMMARY_SQL),
     (evaluation.logistic_score, evaluation_sql.LOGISTIC_SCORE_SQL),
     (evaluation.saved_model_evaluation, evaluation_sql.SAVED_MODEL_EVALUATION_SQL),
+    (monitoring.merchant_history_features, monitoring_sql.MERCHANT_HISTORY_SQL),
+    (monitoring.weekly_feature_drift, monitoring_sql.WEEKLY_DRIFT_SQL),
+    (monitoring.fraud_review_queue, monitoring_sql.REVIEW_QUEUE_SQL),
     (staging.stage_upsert, staging_sql.STAGE_UPSERT_SQL),
     (staging.incremental_file_ingest, staging_sql.INCREMENTAL_FILE_INGEST_SQL),
 ]
