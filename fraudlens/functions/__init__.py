@@ -6,6 +6,7 @@ from fraudlens.functions.numeric import (
     all_usable,
     clean,
     guarded_ratio,
+    is_finite,
     is_usable,
     pearson_from_moments,
     round_as_printed,
@@ -17,6 +18,7 @@ __all__ = [
     "all_usable",
     "clean",
     "guarded_ratio",
+    "is_finite",
     "is_usable",
     "pearson_from_moments",
     "round_as_printed",

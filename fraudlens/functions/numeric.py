@@ -28,6 +28,11 @@ def is_usable(c: Column | str) -> Column:
     return x.isNotNull() & ~F.isnan(x.cast("double"))
 
 
+def is_finite(c: Column | str) -> Column:
+    """True when the value is a number other than NaN and the infinities."""
+    return F.coalesce(F.abs(_col(c).cast("double")) < F.lit(float("inf")), F.lit(False))
+
+
 def all_usable(cols) -> Column:
     """True when every listed column is neither NULL nor NaN."""
     return reduce(lambda a, b: a & b, [is_usable(c) for c in cols])

@@ -141,12 +141,16 @@ def confusion(df: DataFrame, label: str = LABEL, prediction: str = "prediction",
 
 def weighted_metrics(df: DataFrame, label: str = LABEL, prediction: str = "prediction", group_cols=()) -> DataFrame:
     """Weighted F1, precision and recall per group, from one aggregate."""
-    c = confusion(df, label, prediction, group_cols)
+    return weighted_from_counts(confusion(df, label, prediction, group_cols), group_cols)
+
+
+def weighted_from_counts(counts: DataFrame, keep=()) -> DataFrame:
+    """Weighted F1, precision and recall from the counts of :func:`confusion`, beside the ``keep`` columns."""
     p0, r0, f0 = _class_metrics(F.col("n0"), F.col("pred0"), F.col("tp0"))
     p1, r1, f1 = _class_metrics(F.col("n1"), F.col("pred1"), F.col("tp1"))
     n0, n1 = F.col("n0"), F.col("n1")
-    return c.select(
-        *group_cols,
+    return counts.select(
+        *keep,
         _weighted(n0, n1, f0, f1).alias("f1"),
         _weighted(n0, n1, p0, p1).alias("precision"),
         _weighted(n0, n1, r0, r1).alias("recall"),

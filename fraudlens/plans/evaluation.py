@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens import operators as op
+from fraudlens.operators import intervals
 from fraudlens.schema import ID, LABEL
 from fraudlens.tables import CARD_TXN, MODEL_TERMS, SCORES, load
 
@@ -75,6 +76,11 @@ def run_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.select("run_id", "n_rows", "n_neg", "n_pos", "auc", "f1", "precision", "recall")
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and weighted F1, precision and recall per run, with 95% confidence intervals."""
+    return intervals.metric_intervals(_scores(spark, data_dir), "run_id")
+
+
 def logistic_score(spark: SparkSession, data_dir: str, model_id: str = SAVED_MODEL) -> DataFrame:
     """Score the staged transactions with a saved model."""
     terms = op.load_terms(load(spark, data_dir, MODEL_TERMS), model_id)
