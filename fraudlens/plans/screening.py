@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fraudlens import operators as op
+from fraudlens.operators.binning import risk_bins
 from fraudlens.schema import FEATURES, LABEL, MATRIX_KEY, VARIABLES
 from fraudlens.session import run_dir
 from fraudlens.sources import matrix_from_table, read_report, write_report
@@ -125,3 +126,7 @@ def top_features_bar_data(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     top = op.top_features(_table_label_corrs(spark, data_dir), k)
     return op.with_direction(top, 4, ties_to_even=False).select("rank", "feature", "corr", "direction", "corr_4dp")
 
+
+def fraud_risk_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature in at most five ranges that best separate fraud from normal payments."""
+    return risk_bins(_txn(spark, data_dir))
