@@ -10,6 +10,8 @@ table from it.
 * :func:`incremental_file_ingest` appends landed files to a staged table,
   each file exactly once, with a log of the files already appended so that a
   restarted run resumes where the last one stopped.
+
+:func:`cleaned_table` turns the landed records into training rows.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudlens.operators.cleaning import filled_rows, settled_rows
 from fraudlens.schema import ID, STAGED_SCHEMA
 from fraudlens.session import run_dir
+from fraudlens.sources import read_parquet, write_parquet
 from fraudlens.sources.staged import (
     BATCH_COL,
     CHANGES,
@@ -123,3 +127,17 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     landed = load(spark, data_dir, CARD_TXN)
     append_new_files(spark, landed, f"{base}/staged", f"{base}/log")
     return read_appended(spark, f"{base}/staged", f"{base}/log", STAGED_SCHEMA)
+
+
+def cleaned_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one complete training row per payment, and return these rows.
+
+    They go to ``<out_dir>/cleaned``. Ids whose latest records disagree or have
+    no valid label go to ``<out_dir>/quarantine`` with the reason.
+    """
+    base = out_dir or run_dir(spark, "cleaned")
+    write_parquet(settled_rows(load(spark, data_dir, CARD_TXN)), f"{base}/settled")
+    settled = read_parquet(spark, f"{base}/settled")
+    write_parquet(settled.filter("reason IS NOT NULL").select(ID, "reason"), f"{base}/quarantine")
+    write_parquet(filled_rows(settled), f"{base}/cleaned")
+    return read_parquet(spark, f"{base}/cleaned")
