@@ -4,7 +4,7 @@ Pairs and label screens come from Spark's co-moment aggregates
 (``regr_sxy``, ``regr_sxx``, ``regr_syy``), which update centred sums one row
 at a time and merge partial results exactly, so they are numerically stable
 and run with map-side partial aggregation. Rows are expanded to one row per
-(feature, label) pair with ``inline`` inside the scan's pipeline and
+(feature, label) pair inside the scan's pipeline and
 aggregated per pair: the expanded rows are never materialised or shuffled,
 only one small state per pair and partition is. Each pair drops its own
 incomplete rows (pairwise deletion).
@@ -49,25 +49,18 @@ def pearson_stats(df: DataFrame, pairs: list[tuple[str, str]], nulls: str = PAIR
     """
     cols = sorted({c for p in pairs for c in p})
     prepared = df.select(*[_prepared(c, nulls).alias(c) for c in cols])
-    pair_rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("feature_x"),
-                F.lit(b).alias("feature_y"),
-                F.col(f"`{a}`").alias("x"),
-                F.col(f"`{b}`").alias("y"),
-            )
-            for a, b in pairs
-        ]
-    )
-    long = prepared.select(F.inline(pair_rows))
-    return long.groupBy("feature_x", "feature_y").agg(
+    values = F.array(*[F.struct(F.col(f"`{a}`").alias("x"), F.col(f"`{b}`").alias("y")) for a, b in pairs])
+    # A pair's position is cheaper to group by than its two names.
+    long = prepared.select(F.posexplode(values).alias("pair", "v")).select("pair", "v.x", "v.y")
+    sums = long.groupBy("pair").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxy("y", "x").alias("sxy"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.max(F.when(F.isnan("x") | F.isnan("y"), F.lit(1)).otherwise(F.lit(0))).alias("nan"),
     )
+    names = [F.array(*[F.lit(p[side]) for p in pairs])[F.col("pair")].alias(c) for side, c in enumerate(("feature_x", "feature_y"))]
+    return sums.select(*names, "n", "sxy", "sxx", "syy", "nan")
 
 
 def correlation_from_stats(stats: DataFrame, nulls: str = PAIRWISE) -> DataFrame:

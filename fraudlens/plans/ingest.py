@@ -48,11 +48,9 @@ def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the staged table to a Parquet folder (twice: the second replaces the first) and read it back."""
+    """Write the staged table to a Parquet folder, replacing earlier output, and read it back."""
     path = out_dir or run_dir(spark, "sink")
-    table = load(spark, data_dir, CARD_TXN)
-    write_parquet(table, path)
-    write_parquet(table, path)
+    write_parquet(load(spark, data_dir, CARD_TXN), path)
     return read_parquet(spark, path)
 
 

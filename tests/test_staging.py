@@ -5,7 +5,7 @@ from __future__ import annotations
 from helpers import normalise
 from pyspark.sql import functions as F
 
-from fraudlens.plans import staging
+from fraudlens.plans import ingest, staging
 from fraudlens.schema import STAGED_SCHEMA
 from fraudlens.sources.staged import merge_latest, read_snapshot
 from fraudlens.tables import CARD_TXN, load
@@ -75,3 +75,9 @@ def test_sinks_never_replace_a_foreign_folder(spark, tmp_path):
     write_parquet(df, out)
     write_parquet(df, out)
     assert spark.read.parquet(out).count() == 1
+
+
+def test_written_table_replaces_earlier_output(spark, data_dir, out):
+    ingest.parquet_sink(spark, data_dir, out)
+    again = ingest.parquet_sink(spark, data_dir, out)
+    assert again.count() == load(spark, data_dir, CARD_TXN).count()
