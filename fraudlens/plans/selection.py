@@ -12,13 +12,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions import is_finite, unit_hash
+from fraudlens.functions import unit_hash
 from fraudlens.operators.model import margin_expr
-from fraudlens.plans.experiment import fitted_terms, prepare_model_data
+from fraudlens.plans.experiment import fitted_terms, training_rows
 from fraudlens.schema import FEATURES, ID, LABEL
 from fraudlens.session import run_dir
 from fraudlens.sources import read_parquet, write_parquet
-from fraudlens.tables import CARD_TXN, load
 
 PENALTIES = (0.1, 0.03, 0.01, 0.003, 0.001)
 FOLDS = 3
@@ -77,16 +76,6 @@ def select_features(rows: DataFrame, penalties=PENALTIES, features=FEATURES, fol
     return rows.sparkSession.createDataFrame(found, RESULT_SCHEMA)
 
 
-def training_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The experiment's thinned and weighted training rows with finite features, as a written table."""
-    path = run_dir(spark, name)
-    data = prepare_model_data(load(spark, data_dir, CARD_TXN)).filter(F.col("split") == "train")
-    for c in FEATURES:
-        data = data.filter(is_finite(c))
-    write_parquet(data.drop("split"), path)
-    return read_parquet(spark, path)
-
-
 def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and held-out loss of the fraud model at five penalties."""
     return select_features(training_rows(spark, data_dir, "selection"))
