@@ -13,19 +13,23 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import chain
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlens.llm.text_arrays import mix, slices
 
 DROPOUT = 0.1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 900_000
 #: Longer words are cut each time they occur.
 CACHED_CHARS = 40
 #: Candidate merges that one draw covers; if it skips none of them, another draw follows.
@@ -52,9 +56,9 @@ class Skips:
             self.bounds.append(-int(chance * (1 << 53)))
         self._bounds = np.array(self.bounds)
 
-    def first(self, keys: np.ndarray) -> np.ndarray:
-        """The first draw of each key."""
-        return np.searchsorted(self._bounds, -(mix(keys) >> np.uint64(11)).astype(np.int64))
+    def passed(self, mixed: np.ndarray) -> np.ndarray:
+        """The draw of each key that was mixed before."""
+        return np.searchsorted(self._bounds, -(mixed >> np.uint64(11)).astype(np.int64))
 
     def places(self, key: int, end: int) -> Iterator[int]:
         """The skipped ones of ``end`` candidates in order, then a number not below ``end``."""
@@ -78,7 +82,7 @@ class Pieces:
     """The merge table of a SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model: bytes):
-        held = sentencepiece.SentencePieceProcessor(model_proto=model)
+        held = self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = held.get_piece_size()
         self.scores: dict[str, tuple[float, int]] = {}
         self.byte_ids = [0] * 256
@@ -93,6 +97,7 @@ class Pieces:
             else:
                 self.scores[piece] = (-held.get_score(i), i)
                 shown.append(piece.replace(SPACE, " ").encode())
+        self.ranks = {piece: held[0] for piece, held in self.scores.items()}
         self._sizes = np.array([len(x) for x in shown])
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._bytes = np.frombuffer(b"".join(shown), dtype=np.uint8)
@@ -107,16 +112,50 @@ class Pieces:
         At most three merges come up for each character.
         """
         chars = [_LITERAL if c == SPACE else SPACE if c == " " else c for c in unit]
+        seen = (self._merge_short if len(chars) <= CACHED_CHARS else self._merge_long)(chars, skips)
+        ids = []
+        for piece in chars:
+            if piece in self.scores:
+                ids.append(self.scores[piece][1])
+            elif piece:
+                ids.extend(self.byte_ids[b] for b in (SPACE if piece == _LITERAL else " " if piece == SPACE else piece).encode())
+        return ids, seen
+
+    def _merge_short(self, chars: list[str], skips: Iterator[int]) -> int:
+        """Merge ``chars`` in place and count the merges that came up.
+
+        The agenda of a short word is a plain list, with a score for each two neighbours.
+        """
+        score = self.ranks.get
+        agenda = [score(one + two, inf) for one, two in zip(chars, chars[1:])]
+        seen, skipped = 0, next(skips)
+        while agenda and (best := min(agenda)) < inf:
+            at = agenda.index(best)
+            seen += 1
+            if seen > skipped:
+                skipped = next(skips)
+                agenda[at] = inf
+                continue
+            chars[at] += chars.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = score(chars[at] + chars[at + 1], inf)
+            if at:
+                agenda[at - 1] = score(chars[at - 1] + chars[at], inf)
+        return seen
+
+    def _merge_long(self, chars: list[str], skips: Iterator[int]) -> int:
+        """The same with a heap, for words of any length; merged places are left empty."""
         n, scores = len(chars), self.scores
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = []
         for i in range(n - 1):
             if held := scores.get(joined := chars[i] + chars[i + 1]):
-                agenda.append((held[0], i, i + 1, joined, held[1]))
+                agenda.append((held[0], i, i + 1, joined))
         heapq.heapify(agenda)
         seen, skipped = 0, next(skips)
         while agenda:
-            _, left, right, joined, _ = heapq.heappop(agenda)
+            _, left, right, joined = heapq.heappop(agenda)
             if after[left] != right or chars[left] + chars[right] != joined:
                 continue
             seen += 1
@@ -128,64 +167,107 @@ class Pieces:
             if follower < n:
                 before[follower] = left
                 if held := scores.get(longer := joined + chars[follower]):
-                    heapq.heappush(agenda, (held[0], left, follower, longer, held[1]))
+                    heapq.heappush(agenda, (held[0], left, follower, longer))
             leader = before[left]
             if leader >= 0 and (held := scores.get(longer := chars[leader] + joined)):
-                heapq.heappush(agenda, (held[0], leader, left, longer, held[1]))
-        ids = []
-        for piece in chars:
-            if piece in scores:
-                ids.append(scores[piece][1])
-            elif piece:
-                ids.extend(self.byte_ids[b] for b in (SPACE if piece == _LITERAL else " " if piece == SPACE else piece).encode())
-        return ids, seen
+                heapq.heappush(agenda, (held[0], leader, left, longer))
+        return seen
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids were made from."""
+        return self.decode_all(ids)[1:]
+
+    def decode_all(self, ids: np.ndarray) -> str:
+        """The texts that the ids of several texts were made from, each after a blank."""
         sizes = self._sizes[ids]
         ends = np.cumsum(sizes)
         at = np.repeat(self._starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return self._bytes[at].tobytes().decode()[1:]
+        return self._bytes[at].tobytes().decode()
+
 
+class _Cuts:
+    """Words cut so far. A cut is a word with the merges it was denied, and has a number.
 
-class _Cuts(dict):
-    """Words cut so far: packed ids and the number of merges that came up, by word and skips."""
+    Most occurrences of a word repeat an earlier cut, so a slice of texts is
+    encoded by looking cuts up: first every word without a skip, then, while
+    draws still skip merges that come up, each distinct cut and next skip once.
+    """
 
     def __init__(self, pieces: Pieces, dropout: float):
-        super().__init__()
         self.pieces, self.skips = pieces, Skips(dropout)
-
-    def __missing__(self, asked: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
-        unit, skips = asked
+        self.clear()
+
+    def clear(self) -> None:
+        self.made: list[tuple[str, tuple[int, ...]]] = []
+        self.ids: list[bytes] = []
+        self.seen: list[int] = []
+        self.whole: dict[str, int] = {}
+        self.further: dict[int, int] = {}
+
+    def _cut(self, unit: str, skips: tuple[int, ...], places: Iterator[int] | None = None) -> int:
+        ids, seen = self.pieces.merged(unit, places or iter((*skips, 3 * len(unit))))
+        self.made.append((unit, skips))
+        self.ids.append(array("i", ids).tobytes())
+        self.seen.append(0 if places else seen)
+        return len(self.ids) - 1
+
+    def _add_plain(self, units: set[str]) -> None:
+        """Cut new words of plain letters by the library's encoder, which skips nothing."""
+        plain = [u for u in units if u[0] == " " and len(u) <= CACHED_CHARS and u.isascii() and u[1:].isalpha()]
+        for unit, ids in zip(plain, self.pieces.library.encode([u[1:] for u in plain], num_threads=1)):
+            self.whole[unit] = len(self.ids)
+            self.made.append((unit, ()))
+            self.ids.append(array("i", ids).tobytes())
+            # Each merge leaves one piece less than there were letters.
+            self.seen.append(len(unit) - len(ids))
+
+    def _first(self, unit: str) -> int:
+        """The number of a short word's cut without skips; -1 for a long one, which is cut each time."""
         if len(unit) > CACHED_CHARS:
-            return b"", REACH + 1
-        if len(self) >= CACHED_WORDS:
+            return -1
+        self.whole[unit] = found = self._cut(unit, ())
+        return found
+
+    def _next(self, code: int) -> int:
+        """The number of a cut that is denied one more merge."""
+        unit, skips = self.made[code // REACH]
+        self.further[code] = found = self._cut(unit, (*skips, code % REACH))
+        return found
+
+    def texts(self, texts: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and how many each has; ``keys`` stand for the documents."""
+        if len(self.ids) > CACHED_WORDS:
             self.clear()
-        ids, seen = self.pieces.merged(unit, iter((*skips, 3 * len(unit))))
-        self[asked] = held = np.array(ids, dtype=np.int32).tobytes(), seen
-        return held
-
-    def drawn(self, unit: str, key: int) -> bytes:
-        """The word's ids with the skips that ``key`` draws."""
-        places = self.skips.places(key, 3 * len(unit))
-        if len(unit) > CACHED_CHARS:
-            return np.array(self.pieces.merged(unit, places)[0], dtype=np.int32).tobytes()
-        skips: tuple[int, ...] = ()
-        while True:
-            ids, seen = self[unit, skips]
-            if (place := next(places)) >= seen:
-                return ids
-            skips += (place,)
-
-    def text(self, text: str, key: int) -> np.ndarray:
-        """Ids of a whole text; ``key`` stands for the document."""
-        units = _UNITS.findall(" " + text)
-        keys = np.arange(1, len(units) + 1, dtype=np.uint64) * np.uint64(_STEP) ^ mix(np.array([key & _MASK], dtype=np.uint64))
-        parts = []
-        for unit, own, first in zip(units, keys.tolist(), self.skips.first(keys).tolist()):
-            ids, seen = self[unit, ()]
-            parts.append(ids if first >= seen else self.drawn(unit, own))
-        return np.frombuffer(b"".join(parts), dtype=np.int32)
+        units = [_UNITS.findall(" " + t) if t else [] for t in texts]
+        sizes = np.array([len(u) for u in units])
+        units = list(chain.from_iterable(units))
+        place = np.arange(1, len(units) + 1, dtype=np.uint64) - np.repeat(np.cumsum(sizes) - sizes, sizes).astype(np.uint64)
+        own = place * np.uint64(_STEP) ^ np.repeat(mix(np.array([k & _MASK for k in keys], dtype=np.uint64)), sizes)
+
+        whole = self.whole
+        self._add_plain(set(units).difference(whole))
+        cut = np.array([found if (found := whole.get(u)) is not None else self._first(u) for u in units], dtype=np.int64)
+        for i in np.flatnonzero(cut < 0):
+            cut[i] = self._cut(units[i], (), self.skips.places(int(own[i]), 3 * len(units[i])))
+        # An occurrence stays open while its next skip comes before the last merge of its cut.
+        opened, at = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
+        while len(opened):
+            own = mix(own)
+            at = at + self.skips.passed(own)
+            more = at < np.array(self.seen)[cut[opened]]
+            opened, at, own = opened[more], at[more], own[more]
+            codes, which = np.unique(cut[opened] * REACH + at, return_inverse=True)
+            further = self.further
+            cut[opened] = np.array([found if (found := further.get(c)) is not None else self._next(c) for c in codes.tolist()], dtype=np.int64)[which]
+            at, own = at + 1, own + np.uint64(_STEP)
+
+        used, which = np.unique(cut, return_inverse=True)
+        held = [self.ids[i] for i in used.tolist()]
+        lengths = np.array([len(x) // 4 for x in held], dtype=np.int64)
+        starts, taken = np.cumsum(lengths) - lengths, lengths[which]
+        ends = np.cumsum(taken)
+        ids = np.frombuffer(b"".join(held), dtype=np.int32)[np.repeat(starts[which] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(sizes)))])
 
 
 def _encoder(model: bytes, dropout: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -195,18 +277,36 @@ def _encoder(model: bytes, dropout: float) -> Callable[[Iterator[pa.RecordBatch]
         for batch in batches:
             for lo, hi in slices(batch.column(2)):
                 keys = batch.column(1).slice(lo, hi - lo).to_pylist()
-                parts, same = [], []
-                for key, text in zip(keys, batch.column(2).slice(lo, hi - lo).to_pylist()):
-                    ids = cuts.text(text, key) if text else np.empty(0, np.int32)
-                    parts.append(ids)
-                    same.append(pieces.decode(ids) == (text or ""))
-                ends = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
+                texts = [t or "" for t in batch.column(2).slice(lo, hi - lo).to_pylist()]
+                ids, counts = cuts.texts(texts, keys)
+                ends = np.concatenate(([0], np.cumsum(counts)))
+                same = [True] * len(texts)
+                if pieces.decode_all(ids) != "".join(" " + t for t in texts if t):
+                    same = [pieces.decode(ids[a:b]) == t for a, b, t in zip(ends, ends[1:], texts)]
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists, pa.array(same)], names=["row", "pieces", "lossless"])
 
     return encode
 
 
+def decoded(rows: DataFrame, model: bytes, pieces_col: str = "pieces", text_col: str = "text") -> DataFrame:
+    """``rows`` with the text that each row's pieces were made from as ``text_col``.
+
+    A row without pieces gets an empty text, and one whose pieces are NULL a
+    NULL. Other columns are kept; one named ``text_col`` is replaced.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Pieces(model)
+        for batch in batches:
+            texts = [None if ids.values is None else pieces.decode(ids.values.to_numpy()) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
+
+    held = rows.select(F.struct(*[c for c in rows.columns if c != text_col]).alias("row"), F.col(pieces_col).alias("pieces"))
+    found = held.mapInArrow(decode, T.StructType([held.schema["row"], T.StructField("text", T.StringType())]))
+    return found.select("row.*", F.col("text").alias(text_col))
+
+
 def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """One row per document: its id, ``n_pieces``, ``pieces`` and ``lossless``.
 

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fraudlens.llm import chat_format, decontamination, host_quality, jaccard_join, language_id, line_dedup, merge_dropout, suffix_repeats, toxicity, window_repeats
@@ -226,3 +227,18 @@ def test_every_occurrence_of_a_word_is_cut_anew(spark):
     assert len(set(cuts)) > 20
     assert cuts.count(tuple(plain)) / len(cuts) > 0.9**merges - 0.05
     assert {tuple(r.pieces) for r in merge_dropout.encoded(docs, model, dropout=0.0).collect()} == {tuple(plain * 200)}
+
+
+def test_pieces_without_dropout_equal_the_library(spark, docs):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    odd = spark.createDataFrame([(90, "naïve Ünder 日本 x" + "ab" * 60 + " don't \U0001f600 end"), (90, "again")], "doc_id long, text string")
+    rows = docs.select("doc_id", "text").union(odd).withColumn("n_pieces", F.lit("kept"))
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    got = merge_dropout.encoded(odd, model, dropout=0.0).collect()
+    assert [r.pieces for r in got] == [library.encode(t.text) for t in odd.collect()]
+    for dropout in (0.0, 0.4):
+        pieces = merge_dropout.encoded(rows, model, dropout=dropout)
+        texts = [(r.doc_id, r.text) for r in merge_dropout.decoded(pieces.withColumn("text", F.lit(1)), model).collect()]
+        assert sorted(texts, key=str) == sorted([(r.doc_id, r.text or "") for r in rows.collect()], key=str)
+    assert merge_dropout.encoded(rows.limit(0), model).count() == 0
