@@ -16,8 +16,9 @@ import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 from math import inf
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,7 @@ class Pieces:
             else:
                 self.scores[piece] = (-held.get_score(i), i)
                 shown.append(piece.replace(SPACE, " ").encode())
-        self.ranks = {piece: held[0] for piece, held in self.scores.items()}
+        self.ranks, self.numbers = ({piece: held[i] for piece, held in self.scores.items()} for i in (0, 1))
         self._sizes = np.array([len(x) for x in shown])
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._bytes = np.frombuffer(b"".join(shown), dtype=np.uint8)
@@ -113,10 +114,13 @@ class Pieces:
         """
         chars = [_LITERAL if c == SPACE else SPACE if c == " " else c for c in unit]
         seen = (self._merge_short if len(chars) <= CACHED_CHARS else self._merge_long)(chars, skips)
+        ids = list(map(self.numbers.get, chars))
+        if None not in ids:
+            return ids, seen
         ids = []
         for piece in chars:
-            if piece in self.scores:
-                ids.append(self.scores[piece][1])
+            if piece in self.numbers:
+                ids.append(self.numbers[piece])
             elif piece:
                 ids.extend(self.byte_ids[b] for b in (SPACE if piece == _LITERAL else " " if piece == SPACE else piece).encode())
         return ids, seen
@@ -127,9 +131,11 @@ class Pieces:
         The agenda of a short word is a plain list, with a score for each two neighbours.
         """
         score = self.ranks.get
-        agenda = [score(one + two, inf) for one, two in zip(chars, chars[1:])]
+        # The end keeps the list from running empty.
+        agenda = [*map(score, map(add, chars, chars[1:]), repeat(inf)), inf]
+        last = len(agenda) - 1
         seen, skipped = 0, next(skips)
-        while agenda and (best := min(agenda)) < inf:
+        while (best := min(agenda)) < inf:
             at = agenda.index(best)
             seen += 1
             if seen > skipped:
@@ -138,7 +144,8 @@ class Pieces:
                 continue
             chars[at] += chars.pop(at + 1)
             del agenda[at]
-            if at < len(agenda):
+            last -= 1
+            if at < last:
                 agenda[at] = score(chars[at] + chars[at + 1], inf)
             if at:
                 agenda[at - 1] = score(chars[at - 1] + chars[at], inf)
