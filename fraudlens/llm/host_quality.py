@@ -28,19 +28,18 @@ def with_measures(docs: DataFrame, text_col: str = "text", host_col: str = "sour
     """``docs`` as the struct ``row``, with ``host``, the text's measures and ``base_failed``.
 
     ``n_repeat_words`` counts the words inside any three-word window that occurs
-    more than once in the text. Windows are compared by hash: each is packed
-    with its position into one number, so sorting puts equal windows side by
-    side. A null text measures as an empty one.
+    more than once in the text. Windows are compared by their 64-bit hashes:
+    sorting puts equal ones side by side. A null text measures as an empty one.
     """
     out = docs.select(F.struct("*").alias("row"), F.col(host_col).cast("string").alias("host"), F.coalesce(text_col, F.lit("")).alias("text"))
     out = out.withColumn("words", F.expr(f"filter(split(text, '{BLANK}+'), w -> w != '')"))
     out = out.withColumn("lines", F.expr(f"filter(split(text, '\\n'), l -> l rlike '[^{BLANK[1:]}')"))
     out = out.withColumn("n_words", F.size("words").cast("bigint"))
     out = out.withColumn("hashes", F.expr("transform(words, w -> xxhash64(w))"))
-    packed = "transform(slice(hashes, 1, greatest(n_words - 2, 0)), (h, i) -> (xxhash64(h, hashes[i + 1], hashes[i + 2]) & 9223372036854775807) div (n_words + 1) * n_words + i)"
-    out = out.withColumn("windows", F.sort_array(F.expr(packed)))
-    again = "filter(windows, (w, i) -> w div n_words = get(windows, i - 1) div n_words OR w div n_words = get(windows, i + 1) div n_words)"
-    out = out.withColumn("again", F.sort_array(F.expr(f"transform({again}, w -> w % n_words)")))
+    windows = "transform(slice(hashes, 1, greatest(n_words - 2, 0)), (h, i) -> named_struct('hash', xxhash64(h, hashes[i + 1], hashes[i + 2]), 'at', i))"
+    out = out.withColumn("windows", F.sort_array(F.expr(windows)))
+    again = "filter(windows, (w, i) -> w.hash = get(windows, i - 1).hash OR w.hash = get(windows, i + 1).hash)"
+    out = out.withColumn("again", F.sort_array(F.expr(f"transform({again}, w -> w.at)")))
     out = out.withColumn("n_repeat_words", F.expr("aggregate(transform(again, (p, i) -> least(3, coalesce(get(again, i + 1) - p, 3))), 0L, (a, x) -> a + x)"))
     out = out.select(
         "row",
@@ -59,15 +58,17 @@ def host_rates(measured: DataFrame) -> DataFrame:
     """Per host: documents, those that break any rule, and the shrunk rate ``fail_rate``.
 
     The prior's mean is the corpus rate and its strength comes from how much
-    the hosts differ (method of moments, hosts weighted by documents). Equal
+    the hosts differ beyond chance (method of moments, hosts weighted by
+    documents): rates of small hosts vary even where all hosts are alike. Equal
     hosts give a strong prior. Documents without a host aren't judged by one.
     """
     broken = F.expr(f"base_failed OR n_symbols > {SYMBOLS_PER_WORD} * n_words OR 100 * n_dup_lines > {DUP_LINE_PERCENT} * n_lines")
     hosts = measured.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if(broken).alias("n_broken"))
     hosts = written(hosts, "host-rates")
-    docs, failed, squares = hosts.agg(F.sum("n_docs"), F.sum("n_broken"), F.sum(F.col("n_broken") * F.col("n_broken") / F.col("n_docs"))).first()
+    n_hosts, docs, failed, squares = hosts.agg(F.count("*"), F.sum("n_docs"), F.sum("n_broken"), F.sum(F.col("n_broken") * F.col("n_broken") / F.col("n_docs"))).first()
     mean = (failed or 0) / (docs or 1)
-    spread = max((squares or 0.0) / (docs or 1) - mean * mean, 1e-6)
+    chance = n_hosts * mean * (1 - mean) / (docs or 1)
+    spread = max((squares or 0.0) / (docs or 1) - mean * mean - chance, 1e-6)
     strength = max(mean * (1 - mean) / spread - 1, 1.0)
     return hosts.withColumn("fail_rate", (F.col("n_broken") + mean * strength) / (F.col("n_docs") + strength))
 
