@@ -28,7 +28,7 @@ RESULT_SCHEMA = "penalty double, feature string, coefficient double, loss double
 def _terms(rows: DataFrame, features: list[str], penalty: float) -> dict[str, float]:
     """A penalised fit of rows with a vector ``_features``, a label and a weight."""
     fit = LogisticRegression(
-        featuresCol="_features", labelCol=LABEL, weightCol="weight", regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-9, family="binomial"
+        featuresCol="_features", labelCol=LABEL, weightCol="weight", regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-8, family="binomial"
     )
     return fitted_terms(fit.fit(rows), features)
 
