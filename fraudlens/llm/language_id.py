@@ -24,17 +24,21 @@ BUCKETS = 1 << 16
 #: Hosts with a greater share of all rows count as large.
 LARGE_HOST = 1 / 1_000
 PRIOR_WEIGHT = 10.0
+#: Labels that stand before a two-letter country code where names are registered one level deeper.
+SECOND_LEVELS = ["ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "nom", "or", "org"]
 #: Neighbouring trigrams overlap, so each counts as a third of an observation.
 TEXT_WEIGHT = 1 / 3
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all byte trigrams (digits as one) and where each text's begin; the joins count too."""
+    """Buckets of all byte trigrams (digits as one) and where each text's begin; a text ends in two blanks."""
     data, begin = _binary(texts)
     data = _LOWER[data].astype(np.uint32)
     data[(data >= 48) & (data <= 57)] = 48
-    ended = np.concatenate((data, np.full(2, 32, np.uint32)))
-    mixed = (ended[:-2] * np.uint32(0x9E3779B1)) ^ (ended[1:-1] * np.uint32(0x85EBCA6B)) ^ (ended[2:] * np.uint32(0xC2B2AE35))
+    second, third = (np.concatenate((data[ahead:], np.full(ahead, 32, np.uint32)))[: len(data)] for ahead in (1, 2))
+    last = begin[1:][np.diff(begin) > 0] - 1
+    second[last] = third[last] = third[np.maximum(last - 1, 0)] = 32
+    mixed = (data * np.uint32(0x9E3779B1)) ^ (second * np.uint32(0x85EBCA6B)) ^ (third * np.uint32(0xC2B2AE35))
     return (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16), begin
 
 
@@ -78,7 +82,7 @@ def _scorer(model: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     sums[:, i] = total[begin[1:]] - total[begin[:-1]]
                 parts.append(sums)
             flat = np.concatenate(parts)
-            ends = np.arange(0, flat.size + 1, max(len(model), 1), dtype=np.int32)
+            ends = np.arange(0, flat.size + 1, len(model), dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.ravel()))], names=["row", "likelihood"])
 
     return score
@@ -99,6 +103,12 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     )
 
 
+def registered_domain(host: F.Column) -> F.Column:
+    """The part of a host name that its owner registered: ``b.org`` of ``a.b.org``, ``b.co.uk`` of ``a.b.co.uk``."""
+    found = F.regexp_extract(host, rf"[^.]+\.((?:{'|'.join(SECOND_LEVELS)})\.[a-z][a-z]|[^.]+)$", 0)
+    return F.when(found == "", host).otherwise(found)
+
+
 def _with_host_rates(rows: DataFrame, hosts: DataFrame, n_rows: float) -> DataFrame:
     """``rows`` with their host's rates, null where there is no host.
 
@@ -116,17 +126,21 @@ def identified(rows: DataFrame, languages: list[str], model: np.ndarray) -> Data
     """``rows`` with ``language`` and its ``probability``, text and other evidence combined.
 
     ``rows`` has ``text``, ``declared`` and ``host``, null where unknown; every
-    other column is carried. Without any evidence the corpus prior decides.
+    other column is carried, but for columns named like the two results, which
+    these replace. Without any evidence the corpus prior decides. Without any
+    language to choose from, both results are null.
     """
-    carried = [c for c in rows.columns if c not in ("text",)]
+    carried = [c for c in rows.columns if c not in ("text", "language", "probability")]
+    if not languages:
+        return rows.select(*carried, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
     held = rows.select(F.struct(*carried).alias("row"), "text")
     kind = held.schema["row"].dataType.simpleString()
-    scored = written(held.mapInArrow(_scorer(model), f"row {kind}, likelihood array<double>"), "language-scores").select("row.*", "likelihood")
+    scored = written(held.mapInArrow(_scorer(model), f"row {kind}, likelihood array<double>"), "language-scores").select("row", "row.declared", "row.host", "likelihood")
     scored = scored.withColumn("guess", F.expr("if(array_min(likelihood) < array_max(likelihood), array_position(likelihood, array_max(likelihood)), NULL)"))
     counts = [F.count_if(F.col("guess") == i + 1).cast("double").alias(f"n{i}") for i in range(len(languages))]
     names = [f"n{i}" for i in range(len(languages))]
     hosts = scored.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("n_rows"), *counts)
-    hosts = hosts.withColumn("domain", F.expr("substring_index(host, '.', -2)")).withColumn("suffix", F.expr("substring_index(host, '.', -1)"))
+    hosts = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", F.expr("substring_index(host, '.', -1)"))
     declared = written(scored.groupBy("declared").agg(F.count("*").alias("n_rows"), *counts), "declared-languages")
     *total, n_rows = declared.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in (*names, "n_rows")]).first()
     prior = [(n + 1) / (sum(total) + len(languages)) for n in total]
@@ -147,4 +161,4 @@ def identified(rows: DataFrame, languages: list[str], model: np.ndarray) -> Data
     found = found.withColumn("best", F.expr("cast(array_position(evidence, array_max(evidence)) AS int)"))
     share = F.expr("1 / aggregate(evidence, 0D, (a, e) -> a + exp(e - array_max(evidence)))")
     named = F.array(*[F.lit(x) for x in languages])
-    return found.select(*carried, F.get(named, F.col("best") - 1).alias("language"), share.alias("probability"))
+    return found.select(*[F.col("row")[c].alias(c) for c in carried], F.get(named, F.col("best") - 1).alias("language"), share.alias("probability"))
