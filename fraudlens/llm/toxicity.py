@@ -6,7 +6,8 @@ every labelled text that mentions an identity is also read with the mention
 swapped for another one, and the fit penalises any change of the score.
 
 Only words whose document frequency differs clearly between the classes are
-features, so long harmless texts don't add up noise.
+features, so long harmless texts don't add up noise. How strongly weights are
+held down is settled by cross-validation within the labelled texts.
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ from fraudlens.llm.text_arrays import slices, words
 BUCKETS = 1 << 20
 #: The fit reads at most this many labelled texts, those of smallest id hash.
 MAX_TRAINING_ROWS = 20_000
-#: A word is a feature if its frequencies differ by so many standard errors; the clearest are taken.
+#: A word is a feature if its frequencies differ by so many standard errors.
 CLEAR = 5.0
-MAX_WORDS = 1_000
-#: Texts per block of the fit.
-BLOCK = 1_000
-RIDGE = 1e-4
+#: Penalties on the squared weights that cross-validation chooses from, for each text.
+RIDGES = (1e-5, 1e-4, 1e-3, 1e-2)
+FOLDS = 4
 SWAP_PENALTY = 10.0
 
 #: Mentions that may be swapped for each other, in groups of one kind.
@@ -57,87 +57,159 @@ def _word_buckets(terms: list[str]) -> np.ndarray:
     return _bucket(words(pa.array(terms))[0])
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of (label, fold, text) rows with the distinct word buckets of each text."""
     for batch in batches:
-        for lo, hi in slices(batch.column(1)):
-            hashes, first = words(batch.column(1).slice(lo, hi - lo))
-            found = [np.unique(_bucket(hashes[first[i] : first[i + 1]])) for i in range(hi - lo)]
-            ends = np.cumsum([0] + [len(x) for x in found]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], names=["label", "features"])
+        for lo, hi in slices(batch.column(2)):
+            hashes, first = words(batch.column(2).slice(lo, hi - lo))
+            yield batch.slice(lo, hi - lo), [np.unique(_bucket(hashes[first[i] : first[i + 1]])) for i in range(hi - lo)]
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per task: how many texts of each label hold a bucket; bucket -1 stands for all texts."""
+    often = np.zeros((2, BUCKETS + 1), np.int64)
+    for rows, found in _buckets(batches):
+        for label, own in zip(rows.column(0).to_pylist(), found):
+            often[label, own] += 1
+            often[label, -1] += 1
+    label, bucket = np.nonzero(often)
+    yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(np.where(bucket == BUCKETS, -1, bucket)), pa.array(often[label, bucket])], names=["label", "bucket", "n"])
+
+
+def _features(used: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per text: label, fold and which of the ``used`` buckets (ascending) it has, by their position."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in _buckets(batches):
+            own = [np.flatnonzero(np.isin(used, x, assume_unique=True)).astype(np.int32) for x in found]
+            ends = np.cumsum([0] + [len(x) for x in own]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(own)))], names=["label", "fold", "features"])
+
+    return read
 
 
 def fit(labelled: DataFrame, identities: list[list[str]] = IDENTITIES) -> tuple[np.ndarray, float]:
     """Weights per word bucket and the intercept, from the columns ``text`` and ``label``.
 
     Rows without a label are ignored. With one class only, the weights are zero.
+    Only the words that separate the classes, and mentions, reach the driver.
     """
-    rows = labelled.where("label IS NOT NULL").select(F.col("label").cast("int").alias("label"), "text")
-    table = rows.mapInArrow(_features, "label int, features array<int>").toArrow().combine_chunks()
-    if not len(table):
-        return np.zeros(BUCKETS, np.float32), 0.0
+    rows = labelled.where("label IS NOT NULL").select(F.col("label").cast("int").alias("label"), F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"), "text")
+    counts = rows.mapInArrow(_frequencies, "label bigint, bucket bigint, n bigint").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros((2, BUCKETS + 1), np.int64)
+    often[counts["label"], counts["bucket"]] = counts["n"]
+    n_neutral, n_toxic = often[:, -1].tolist()
+    weights = np.zeros(BUCKETS, np.float32)
+    if not (n_neutral and n_toxic):
+        rate = (n_toxic + 1) / (n_neutral + n_toxic + 2)
+        return weights, float(np.log(rate / (1 - rate)))
+    swaps = _swaps(identities)
+    mentions = [x for x in swaps if often[:, x].any()]
+    used = np.unique(np.concatenate((_clear(often[1, :-1], often[0, :-1], n_toxic, n_neutral), mentions, [swaps[x] for x in mentions]))).astype(np.int64)
+    table = rows.mapInArrow(_features(used), "label int, fold int, features array<int>").toArrow().combine_chunks()
     lists = table["features"].combine_chunks()
-    row = np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy()))
-    return _solve(table["label"].to_numpy().astype(float), row, lists.flatten().to_numpy(), _swaps(identities))
+    texts = _Texts(table["label"].to_numpy().astype(float), np.repeat(np.arange(len(table)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy(), len(used))
+    places = [(int(np.searchsorted(used, a)), int(np.searchsorted(used, swaps[a]))) for a in mentions]
+    solved = _solve(texts, places, _best_ridge(texts, table["fold"].to_numpy(), places))
+    weights[used] = solved[:-1]
+    return weights, float(solved[-1])
 
 
-def _chosen(toxic: np.ndarray, neutral: np.ndarray, n_toxic: float, n_neutral: float) -> np.ndarray:
-    """The buckets whose document frequency differs most clearly between the classes."""
+def _clear(toxic: np.ndarray, neutral: np.ndarray, n_toxic: int, n_neutral: int) -> np.ndarray:
+    """The buckets whose document frequency differs clearly between the classes."""
     share = (toxic + neutral) / (n_toxic + n_neutral)
     spread = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_neutral) + 1e-12)
-    clear = np.abs(toxic / n_toxic - neutral / n_neutral) / spread
-    best = np.argsort(-clear, kind="stable")[:MAX_WORDS]
-    return best[clear[best] >= CLEAR]
+    return np.flatnonzero(np.abs(toxic / n_toxic - neutral / n_neutral) >= CLEAR * spread)
+
+
+class _Texts:
+    """Labels, and which words each text has: ``word[k]`` is in text ``row[k]``. The last weight is the intercept."""
+
+    def __init__(self, labels: np.ndarray, row: np.ndarray, word: np.ndarray, n_words: int):
+        self.labels, self.row, self.word, self.n_words = labels, row, word, n_words
 
+    def part(self, kept: np.ndarray) -> _Texts:
+        held = kept[self.row]
+        return _Texts(self.labels[kept], (np.cumsum(kept) - 1)[self.row[held]], self.word[held], self.n_words)
 
-def _solve(labels: np.ndarray, row: np.ndarray, feature: np.ndarray, swaps: dict[int, int]) -> tuple[np.ndarray, float]:
-    """Newton's method over blocks of texts; memory grows with neither texts nor their length.
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        return weights[-1] + np.bincount(self.row, weights=weights[self.word], minlength=len(self.labels))
 
-    ``row`` (ascending) and ``feature`` list the buckets that each text has.
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per word, the sum of ``values`` over the texts that have it; last, over all texts."""
+        return np.append(np.bincount(self.word, weights=values[self.row], minlength=self.n_words), values.sum())
+
+    def loss(self, weights: np.ndarray) -> float:
+        return float(np.logaddexp(0, np.where(self.labels == 1, -1, 1) * self.margins(weights)).mean())
+
+
+def _best_ridge(texts: _Texts, fold: np.ndarray, mentions: list[tuple[int, int]]) -> float:
+    """The penalty with the least loss on folds left out of the fit; folds of one class can't be fitted and are passed over."""
+    losses = dict.fromkeys(RIDGES, 0.0)
+    for left_out in np.unique(fold):
+        kept = fold != left_out
+        if len(np.unique(texts.labels[kept])) == 2:
+            for ridge in RIDGES:
+                losses[ridge] += texts.part(~kept).loss(_solve(texts.part(kept), mentions, ridge)) * np.count_nonzero(~kept)
+    return min(RIDGES, key=lambda ridge: (losses[ridge], -ridge))
+
+
+def _solve(texts: _Texts, mentions: list[tuple[int, int]], ridge: float) -> np.ndarray:
+    """Newton's method with conjugate gradients; memory grows with the words found, not with their square.
+
+    A text that mentions ``a`` of a pair (``a``, ``b``) is read again with ``b``
+    in its place: it loses ``a`` and gains ``b``, unless it has ``b`` already.
     """
-    weights, toxic = np.zeros(BUCKETS, np.float32), labels.sum()
-    rate = (toxic + 1) / (len(labels) + 2)
-    if toxic in (0, len(labels)):
-        return weights, float(np.log(rate / (1 - rate)))
-    is_toxic = labels[row] == 1
-    n1, n0 = (np.bincount(feature[side], minlength=BUCKETS) for side in (is_toxic, ~is_toxic))
-    mentions = [x for x in swaps if n1[x] + n0[x]]
-    words_used = np.unique(np.concatenate((_chosen(n1, n0, toxic, len(labels) - toxic), mentions, [swaps[x] for x in mentions]))).astype(np.int64)
-    column = np.full(BUCKETS, -1)
-    column[words_used] = np.arange(len(words_used))
-    used = column[feature] >= 0
-    row, col, size = row[used], column[feature[used]], len(words_used) + 1
-
-    def blocks():
-        for lo in range(0, len(labels), BLOCK):
-            first, last = np.searchsorted(row, [lo, lo + BLOCK])
-            x = np.zeros((min(BLOCK, len(labels) - lo), size))
-            x[row[first:last] - lo, col[first:last]] = 1
-            x[:, -1] = 1
-            yield x, labels[lo : lo + BLOCK]
-
-    penalty = RIDGE * len(labels) * np.eye(size)
-    penalty[-1, -1] = 1e-6
-    for a in mentions:
-        # A text that mentions a loses that word and gains its counterpart b, unless it has b already.
-        i, j = column[a], column[swaps[a]]
-        having = row[col == i]
-        gains = len(having) - np.isin(having, row[col == j]).sum()
-        penalty[i, i] += SWAP_PENALTY * len(having)
-        penalty[j, j] += SWAP_PENALTY * gains
-        penalty[[i, j], [j, i]] -= SWAP_PENALTY * gains
-    w = np.zeros(size)
+    n = len(texts.labels)
+    diagonal = np.append(np.full(texts.n_words, ridge * n), 1e-6)
+    one, two = np.array(mentions, dtype=np.int64).reshape(-1, 2).T
+    gains = np.zeros(len(one))
+    for k, (a, b) in enumerate(mentions):
+        having = texts.row[texts.word == a]
+        gains[k] = SWAP_PENALTY * (len(having) - np.isin(having, texts.row[texts.word == b]).sum())
+        diagonal[a] += SWAP_PENALTY * len(having)
+        diagonal[b] += gains[k]
+
+    def penalty(v: np.ndarray) -> np.ndarray:
+        out = diagonal * v
+        np.subtract.at(out, one, gains * v[two])
+        np.subtract.at(out, two, gains * v[one])
+        return out
+
+    def objective(w: np.ndarray) -> float:
+        return texts.loss(w) * n + w @ penalty(w) / 2
+
+    w = np.zeros(texts.n_words + 1)
     for _ in range(50):
-        curve, slope = penalty.copy(), penalty @ w
-        for x, y in blocks():
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            curve += (x.T * (p * (1 - p))) @ x
-            slope += x.T @ (p - y)
-        step = np.linalg.solve(curve, slope)
-        w -= step
-        if np.abs(step).max() < 1e-6:
+        p = 1 / (1 + np.exp(-np.clip(texts.margins(w), -30, 30)))
+        curve = p * (1 - p)
+        slope = penalty(w) + texts.sums(p - texts.labels)
+        step = _conjugate(lambda v: penalty(v) + texts.sums(curve * texts.margins(v)), slope, diagonal + texts.sums(curve))
+        size, now = 1.0, objective(w)
+        while size > 1e-6 and objective(w - size * step) > now:
+            size /= 2
+        w -= size * step
+        if np.abs(size * step).max() < 1e-6:
+            break
+    return w
+
+
+def _conjugate(product: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve ``product(x) = target`` for a positive definite product; ``scale`` is its diagonal."""
+    x, rest = np.zeros_like(target), target.copy()
+    eased = rest / scale
+    way, size = eased.copy(), rest @ eased
+    for _ in range(10 * len(target)):
+        if size <= 1e-16 * (target @ (target / scale)) or size == 0:
             break
-    weights[words_used] = w[:-1]
-    return weights, float(w[-1])
+        ahead = product(way)
+        length = size / (way @ ahead)
+        x += length * way
+        rest -= length * ahead
+        eased = rest / scale
+        before, size = size, rest @ eased
+        way = eased + size / before * way
+    return x
 
 
 def _scorer(weights: np.ndarray, intercept: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
