@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FIELDS = ["key", "id", "low", "at", "high", "context"]
-_OUT = [*FIELDS, "other", "other_low", "other_at", "other_high", "other_context"]
+FIELDS = ["key", "id", "at", "context"]
+_OUT = [*FIELDS, "other", "other_at", "other_context"]
 
 
 def _partners(rows: np.ndarray, skip: int, ended: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +63,7 @@ def neighbours(table: DataFrame) -> DataFrame:
     ends of a partition are compared once more among themselves, since their
     neighbour may lie in the next partition.
     """
-    order = ["key", "context", "id", "low"]
+    order = ["key", "context", "id", "at"]
     rows = table.repartitionByRange(*order[:3]).sortWithinPartitions(*order).select(*[F.col(c).cast("bigint") for c in FIELDS])
     return rows.mapInArrow(_compare, ", ".join(f"{c} bigint" for c in _OUT))
 
@@ -73,5 +73,5 @@ def with_edges(pairs: DataFrame) -> DataFrame:
     ends = pairs.where("other IS NULL").select(*FIELDS)
     sides = ends.groupBy("key").agg(F.min(F.struct(*FIELDS[1:])).alias("one"), F.max(F.struct(*FIELDS[1:])).alias("two")).where("one.id != two.id")
     met = ends.join(sides, "key").withColumn("o", F.expr("if(id = one.id, two, one)"))
-    met = met.select(*FIELDS, F.col("o.id").alias("other"), F.col("o.low").alias("other_low"), F.col("o.at").alias("other_at"), F.col("o.high").alias("other_high"), F.col("o.context").alias("other_context"))
+    met = met.select(*FIELDS, F.col("o.id").alias("other"), F.col("o.at").alias("other_at"), F.col("o.context").alias("other_context"))
     return pairs.where("other IS NOT NULL").union(met)
