@@ -2,8 +2,7 @@
 
 Documents are read as overlapping passages of ``PASSAGE`` words, weighted by
 TF-IDF over the benchmark's vocabulary; document frequencies come from all
-documents. A randomised SVD of about ``FIT_TEXTS`` texts and the items gives a
-latent space in which a passage and an item are close even when some words were
+documents. A randomised SVD of all texts and the items gives a latent space in which a passage and an item are close even when some words were
 swapped. Every passage of every document is then searched: pairs with
 a cosine of ``COSINE`` or more are candidates. A candidate is a leak if the
 longest common subsequence with a stretch of the text about twice as long as the
@@ -32,8 +31,8 @@ from pyspark.sql import functions as F
 from fraudlens.llm.text_arrays import shingles, slices, words
 
 BLOCK = 2_000
-FIT_TEXTS = 20_000
-FIT_TASKS = 8
+#: Matrices that the fit sends to the driver, whatever the number of its tasks.
+FIT_SUMS = 8
 LATENT = 64
 #: Random directions beyond those kept, for a more exact decomposition.
 SPARE = 8
@@ -101,16 +100,34 @@ def _last_sentence(text: str) -> int:
     return length if length >= LEAST_ANSWER else 0
 
 
-def _passages(numbers: np.ndarray, latent: np.ndarray) -> np.ndarray:
-    """Latent sums of all passages of one text, one every ``STRIDE`` words."""
-    known = np.flatnonzero(numbers >= 0)
-    steps = -(-len(numbers) // STRIDE)
-    sums = np.zeros((steps + PASSAGE // STRIDE, latent.shape[1]), dtype=np.float32)
-    if len(known):
-        step = known // STRIDE
-        starts = np.flatnonzero(np.diff(step, prepend=-1))
-        sums[step[starts]] = np.add.reduceat(latent[numbers[known]], starts, axis=0)
-    return sum(sums[i : steps + i] for i in range(PASSAGE // STRIDE))
+def _rows(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """The values of each part in rows of ``width``; a part's last row is filled up with -1.
+
+    Part ``i`` has the values ``values[first[i]:first[i + 1]]``.
+    """
+    sizes = np.diff(first)
+    rows = -(-sizes // width)
+    start = (np.cumsum(rows) - rows) * width
+    laid = np.full(int(rows.sum()) * width, -1, dtype=np.int64)
+    laid[np.arange(len(values)) + np.repeat(start - first[:-1], sizes)] = values
+    return laid.reshape(-1, width)
+
+
+def _row_sums(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each row of vector numbers the sum of these vectors, and a last row of zeros.
+
+    The last vector, which -1 names, is zero too.
+    """
+    sums = np.zeros((len(rows) + 1, vectors.shape[1]), dtype=np.float32)
+    for column in np.ascontiguousarray(rows.T):
+        sums[:-1] += vectors.take(column, axis=0, mode="wrap")
+    return sums
+
+
+def _passages(steps: np.ndarray) -> np.ndarray:
+    """Latent sums of all passages of one text, one every ``STRIDE`` words, from those of its steps."""
+    sums = np.concatenate((steps, np.zeros_like(steps, shape=(PASSAGE // STRIDE, steps.shape[1]))))
+    return sum(sums[i : len(steps) + i] for i in range(PASSAGE // STRIDE))
 
 
 def _frequencies(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -149,36 +166,57 @@ def _leading(reach: np.ndarray, directions: np.ndarray) -> np.ndarray:
 
 def _fitter(items: Items, directions: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per task: the product of the passages' Gram matrix with the random directions."""
+    known = np.concatenate((directions, np.zeros_like(directions, shape=(1, directions.shape[1]))))  # the last row takes unknown words
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = np.zeros_like(directions)
+        reach = np.zeros(directions.shape)
         for batch in batches:
             for lo, hi in slices(batch.column(0)):
-                numbers = items.numbers(words(batch.column(0).slice(lo, hi - lo))[0])
-                known = np.flatnonzero(numbers >= 0)
-                starts = np.flatnonzero(np.diff(known // PASSAGE, prepend=-1))
-                if len(starts):
-                    sums = np.add.reduceat(directions[numbers[known]], starts, axis=0)
-                    np.add.at(reach, numbers[known], np.repeat(sums, np.diff([*starts, len(known)]), axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array([reach.astype(np.float32).tobytes()], pa.binary())], names=["reach"])
+                hashes, first = words(batch.column(0).slice(lo, hi - lo))
+                passages = _rows(items.numbers(hashes), first, PASSAGE)
+                at = np.flatnonzero(passages >= 0)
+                at = at[np.argsort(passages.ravel()[at].astype(np.int32), kind="stable")]
+                if len(at):
+                    word = passages.ravel()[at]
+                    starts = np.flatnonzero(np.diff(word, prepend=-1))
+                    held = _rows(at // PASSAGE, np.append(starts, len(at)), STRIDE)
+                    parts = np.diff(starts, append=len(at))
+                    parts = np.cumsum(-(-parts // STRIDE)) - -(-parts // STRIDE)
+                    reach[word[starts]] += np.add.reduceat(_row_sums(_row_sums(known, passages), held)[:-1], parts, axis=0)
+        yield _matrix(reach)
 
     return fit
 
 
+def _matrix(values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], names=["reach"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all matrices of a task."""
+    total = None
+    for batch in batches:
+        for held in batch.column(0):
+            one = np.frombuffer(held.as_buffer(), np.float64)
+            total = one if total is None else total + one
+    if total is not None:
+        yield _matrix(total)
+
+
 def latent_space(texts: DataFrame, items: Items) -> np.ndarray:
     """Latent vectors of the vocabulary, scaled by inverse document frequency.
 
     ``texts`` has the column ``text``. What reaches the driver is one count a
-    word and ``FIT_TASKS`` matrices of vocabulary by ``LATENT``.
+    word and ``FIT_SUMS`` matrices of vocabulary by ``LATENT``.
     """
     counts = texts.select("text").mapInArrow(_frequencies(items), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     often = dict(zip(counts["word"], counts["n"]))
     total = int(often.get(-1, 0))
     idf = np.array([np.log((total + 1) / (often.get(i, 0) + 1)) + 0.01 for i in range(len(items.vocabulary))], dtype=np.float32)
     directions = np.random.default_rng(0).standard_normal((len(idf), LATENT + SPARE), dtype=np.float32)
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, FIT_TEXTS / max(total, 1)))
-    found = texts.select("text").where(part).repartition(FIT_TASKS).mapInArrow(_fitter(items, directions * idf[:, None]), "reach binary").toArrow()
-    reach = sum((np.frombuffer(x, np.float32).reshape(directions.shape) for x in found["reach"].to_pylist()), np.zeros_like(directions)) * idf[:, None]
+    found = texts.select("text").mapInArrow(_fitter(items, directions * idf[:, None]), "reach binary")
+    found = found.repartition(FIT_SUMS).mapInArrow(_summed, "reach binary").toArrow()
+    reach = sum((np.frombuffer(x, np.float64).reshape(directions.shape) for x in found["reach"].to_pylist()), np.zeros(directions.shape)) * idf[:, None]
     own = items.reach(directions * idf[:, None]) * idf[:, None]
     norms = [max(float(np.linalg.norm(x)), 1e-9) for x in (reach, own)]
     basis = _leading(own / norms[1] + 0.1 * reach / norms[0], directions)
@@ -209,8 +247,19 @@ def _stretches(start: int, end: int, size: int) -> Iterator[tuple[int, int]]:
 def _searcher(items: Items, latent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     queries = np.stack([latent[own].sum(axis=0) for own in items.words]) if items.words else np.empty((0, latent.shape[1]), latent.dtype)
     queries /= np.linalg.norm(queries, axis=1, keepdims=True) + 1e-9
+    known = np.concatenate((latent, np.zeros_like(latent, shape=(1, latent.shape[1]))))  # the last row takes unknown words
 
     seen = np.zeros(len(items.vocabulary) + 1, dtype=bool)  # the last place takes unknown words
+    sizes = np.array([len(own) for own in items.words], dtype=np.int64)
+    every, begin = np.concatenate([np.empty(0, np.int64), *items.words]), np.cumsum(sizes) - sizes
+
+    def present(numbers: np.ndarray) -> np.ndarray:
+        """Which items have enough of their words anywhere in a text for a leak."""
+        seen[numbers] = True
+        seen[-1] = False
+        held = np.add.reduceat(seen[every], begin, dtype=np.int64) if len(every) else sizes
+        seen[numbers] = False
+        return held >= PARTLY_COVERED * sizes
 
     def covered(item: int, near: np.ndarray) -> float:
         """The share of an item that is found in order, 0 if too little for a leak."""
@@ -224,11 +273,11 @@ def _searcher(items: Items, latent: np.ndarray) -> Callable[[Iterator[pa.RecordB
         enough = share >= COVERED or share >= PARTLY_COVERED and answer and common_subsequence(own[-answer:], near) == answer
         return share if enough else 0.0
 
-    def leaks(numbers: np.ndarray) -> Iterator[tuple[int, float]]:
-        passages = _passages(numbers, latent)
+    def leaks(numbers: np.ndarray, steps: np.ndarray) -> Iterator[tuple[int, float]]:
+        passages = _passages(steps)
         cosines = passages @ queries.T
-        close = cosines >= COSINE * (np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9)
-        for item in np.flatnonzero(close.any(axis=0)):
+        close = cosines >= COSINE * (np.sqrt(np.einsum("ij,ij->i", passages, passages))[:, None] + 1e-9)
+        for item in np.flatnonzero(close.any(axis=0) & present(numbers)):
             size = len(items.words[item])
             at = np.flatnonzero(close[:, item]) * STRIDE
             best = 0.0
@@ -246,10 +295,12 @@ def _searcher(items: Items, latent: np.ndarray) -> Callable[[Iterator[pa.RecordB
             for lo, hi in slices(batch.column(1)):
                 hashes, first = words(batch.column(1).slice(lo, hi - lo))
                 numbers = items.numbers(hashes)
+                steps = _row_sums(known, _rows(numbers, first, STRIDE))
+                step = np.append(0, np.cumsum(-(-np.diff(first) // STRIDE)))
                 for i in range(hi - lo):
                     own = slice(first[i], first[i + 1])
                     verbatim = [(item, 1.0) for item in sorted(items.verbatim(hashes[own]))]
-                    for leak in chain(verbatim, leaks(numbers[own])):
+                    for leak in chain(verbatim, leaks(numbers[own], steps[step[i] : step[i + 1]])):
                         rows.append(lo + i)
                         found.append(leak)
             item, covered = zip(*found) if found else ((), ())

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from fraudlens.llm import decontamination
+from fraudlens.llm.text_arrays import words
 
 ITEMS = "item_id long, text string"
 DOCS = "doc_id long, text string"
@@ -69,3 +71,20 @@ def test_leading_directions_are_those_of_the_whole_matrix():
     assert found.shape == (200, decontamination.LATENT)
     wanted = np.linalg.svd(gram)[0][:, :40]
     assert np.linalg.norm(found @ (found.T @ wanted) - wanted) < 0.01
+
+
+def test_latent_space_learns_from_every_text(spark):
+    names = prose(200, 6).split()
+    items = decontamination.Items(list(range(10)), [" ".join(names[20 * i : 20 * i + 20]) for i in range(10)])
+    picked = np.random.default_rng(2).integers(0, 200, (25_000, 6)) ** 2 // 200
+    texts = spark.createDataFrame([(" ".join(names[k] for k in row),) for row in picked.tolist()], "text string")
+    number = items.numbers(words(pa.array(names))[0])
+    counts = np.zeros((len(picked), len(items.vocabulary)))
+    np.add.at(counts, (np.arange(len(picked))[:, None], number[picked]), 1)
+    idf = np.log((len(picked) + 1) / ((counts > 0).sum(axis=0) + 1)) + 0.01
+    directions = np.random.default_rng(0).standard_normal((len(idf), decontamination.LATENT + decontamination.SPARE), dtype=np.float32)
+    reach = (counts * idf).T @ (counts * idf) @ directions
+    own = items.reach(directions * idf[:, None]) * idf[:, None]
+    basis = decontamination._leading(own / np.linalg.norm(own) + 0.1 * reach / np.linalg.norm(reach), directions)
+    found = decontamination.latent_space(texts, items) / idf[:, None]
+    assert np.linalg.norm(found @ found.T - basis @ basis.T) < 0.01
