@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -97,8 +98,10 @@ def test_repeated_lines(spark):
     assert line_dedup.line_report(docs.limit(0)).count() == 0
 
 
-def test_similar_lines_of_one_template_match_brute_force(spark):
+@pytest.mark.parametrize("block", [line_dedup.BLOCK, 16])
+def test_similar_lines_of_one_template_match_brute_force(spark, monkeypatch, block):
     """Lines come in pairs over 0.8; lines of different pairs stay just under it."""
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
     template, lines = prose(40, 30), []
     for i in range(150):
         own = template[:-64] + prose(8, 3000 + i)[:64]
@@ -242,3 +245,14 @@ def test_pieces_without_dropout_equal_the_library(spark, docs):
         texts = [(r.doc_id, r.text) for r in merge_dropout.decoded(pieces.withColumn("text", F.lit(1)), model).collect()]
         assert sorted(texts, key=str) == sorted([(r.doc_id, r.text or "") for r in rows.collect()], key=str)
     assert merge_dropout.encoded(rows.limit(0), model).count() == 0
+
+
+def test_unlike_lines_take_little_disk(spark):
+    """Work files of lines without any likeness hold a signature a line, not every key that is matched."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*"))
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=100)) for _ in range(20_000)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i::500])) for i in range(500)], "doc_id long, text string")
+    assert line_dedup.line_report(docs).where("n_removed > 0").count() == 0
+    assert sum(f.stat().st_size for new in set(folder.glob("*")) - before for f in new.rglob("*.parquet")) < 300 * len(lines)
