@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tempfile
+import time
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fraudlens.llm import chat_format, decontamination, host_quality, jaccard_join, language_id, line_dedup, merge_dropout, suffix_repeats, toxicity, window_repeats
+from fraudlens.llm.links import FREES_SHUFFLES, written
 from fraudlens.llm.text_arrays import shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words int, component string"
@@ -256,3 +259,24 @@ def test_unlike_lines_take_little_disk(spark):
     docs = spark.createDataFrame([(i, "\n".join(lines[i::500])) for i in range(500)], "doc_id long, text string")
     assert line_dedup.line_report(docs).where("n_removed > 0").count() == 0
     assert sum(f.stat().st_size for new in set(folder.glob("*")) - before for f in new.rglob("*.parquet")) < 300 * len(lines)
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    def shuffled() -> set[Path]:
+        return set(Path(tempfile.gettempdir()).glob("blockmgr-*/*/shuffle_*.data"))
+
+    rows, before = spark.range(1_000_000).repartition(7, "id"), shuffled()
+    assert written(rows, "freed").count() == 1_000_000
+    deadline = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not {f for f in left if f.stat().st_size > 10_000}
+    assert spark.conf.get(FREES_SHUFFLES) == "false"
+
+
+def test_lines_of_one_band_need_a_likely_partner(monkeypatch):
+    keys = np.array([1, 1, 2, 3, 3, 3, 4, 4], dtype=np.uint32)
+    checks = np.array([0, 2**11 - 1, 0, 0, 2**32 - 1, 2**31 - 1, 0, 2**12 - 1], dtype=np.uint32)
+    assert line_dedup._may_link(keys, checks).tolist() == [True, True, False, False, True, True, False, False]
+    monkeypatch.setattr(line_dedup, "BLOCK", 2)
+    assert line_dedup._may_link(keys, checks).tolist() == [True, True, False, True, True, True, False, False]
