@@ -155,6 +155,20 @@ def test_passages_with_a_changed_word_verify_from_every_token(n):
             assert not alike or window_repeats._passage(one, two, common, at, at)
 
 
+def test_positions_in_stretches_with_few_unmatched_tokens_match_brute_force():
+    draw, least = np.random.default_rng(3), window_repeats.LEAST
+    for n, share in ((30, 0.9), (least, 0.9), (70, 0.85), (120, 0.7), (120, 0.95)):
+        common = draw.random(n) < share
+        spare = window_repeats._Spare(common)
+        for part in (0, 5, 8, window_repeats.STEPS):
+            inside, most = np.zeros(n, dtype=bool), window_repeats.SPARE * part / window_repeats.STEPS
+            for start in range(n):
+                for end in range(start + least, n + 1):
+                    held = common[start:end].sum()
+                    inside[start:end] |= end - start - held <= most * held + 1e-6
+            assert spare.enough(part).tolist() == inside.tolist()
+
+
 def test_benchmark_leaks(spark, docs):
     words = PASSAGE.split()[10:45]
     words[5] = words[20] = "other"
@@ -274,6 +288,23 @@ def test_written_steps_leave_no_shuffle_files(spark):
     assert spark.conf.get(FREES_SHUFFLES) == "false"
 
 
+def test_steps_are_deleted_after_their_last_use(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    one, two = written(spark.range(5), "step-one"), written(spark.range(7), "step-two")
+    both = written(one.union(two), "step-both", last_use_of=[one])
+    assert both.count() == 12 and two.count() == 7
+    assert not list(folder.glob("step-one-*")) and list(folder.glob("step-two-*"))
+    with pytest.raises(KeyError):
+        written(two, "step-last", last_use_of=[spark.range(3)])
+
+
+@pytest.mark.parametrize("search, left", [(window_repeats.similar_passages, 2)])
+def test_passage_searches_keep_only_the_steps_they_still_read(spark, docs, search, left):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*"))
+    assert search(docs).count() and len(set(folder.glob("*")) - before) == left
+
+
 def test_lines_of_one_band_need_a_likely_partner(monkeypatch):
     keys = np.array([1, 1, 2, 3, 3, 3, 4, 4], dtype=np.uint32)
     checks = np.array([0, 2**11 - 1, 0, 0, 2**32 - 1, 2**31 - 1, 0, 2**12 - 1], dtype=np.uint32)
