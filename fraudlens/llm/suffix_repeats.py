@@ -127,9 +127,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = written(texts.mapInArrow(_suffixes, "key bigint, id bigint, at int"), "suffixes")
     common = kept.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("two")).where("one != two").select("key")
     heads = kept.join(common, "key").groupBy("id").agg(F.collect_set("at").alias("heads"))
-    runs = written(texts.join(heads, "id").select("id", "text", "heads").mapInArrow(_runs, "key bigint, id bigint, at int"), "runs")
-    pairs = with_edges(written(neighbours(runs.withColumn("context", F.lit(0))), "run-pairs"))
-    pairs = written(pairs.groupBy("id", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("places")), "passage-pairs")
+    runs = written(texts.join(heads, "id").select("id", "text", "heads").mapInArrow(_runs, "key bigint, id bigint, at int"), "runs", last_use_of=[kept])
+    met = written(neighbours(runs.withColumn("context", F.lit(0))), "run-pairs", last_use_of=[runs])
+    pairs = written(with_edges(met).groupBy("id", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("places")), "passage-pairs", last_use_of=[met])
     needed = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
     texts = written(texts.join(needed, "id", "left_semi"), "passage-texts")
     both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")

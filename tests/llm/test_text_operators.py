@@ -298,7 +298,7 @@ def test_steps_are_deleted_after_their_last_use(spark):
         written(two, "step-last", last_use_of=[spark.range(3)])
 
 
-@pytest.mark.parametrize("search, left", [(window_repeats.similar_passages, 2)])
+@pytest.mark.parametrize("search, left", [(suffix_repeats.repeated_passages, 2), (window_repeats.similar_passages, 2)])
 def test_passage_searches_keep_only_the_steps_they_still_read(spark, docs, search, left):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*"))
