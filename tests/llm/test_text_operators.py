@@ -142,6 +142,45 @@ def test_passages_around_a_common_line(spark, before, after):
     assert {(r.doc_id, r.other_doc_id) for r in got} == pairs
 
 
+@pytest.mark.parametrize("block", [window_repeats.BLOCK, 64])
+def test_every_copy_of_a_passage_with_a_changed_word_is_found(spark, monkeypatch, block):
+    """The copies are similar to the original, but hardly to each other."""
+    monkeypatch.setattr(window_repeats, "BLOCK", block)
+    passage, rows = prose(50, 77).split(), []
+    for i in range(300):
+        own = [f"changed{i}" if i != 150 and k == i % 50 else w for k, w in enumerate(passage)]
+        rows.append((i, f"{prose(30, 5000 + i)} {' '.join(own)} {prose(30, 6000 + i)}"))
+    sets = [{tuple(own[k : k + 5]) for k in range(46)} for own in (r[1].split()[30:80] for r in rows)]
+    alike = {i for i, s in enumerate(sets) if i != 150 and 100 * len(s & sets[150]) >= 80 * len(s | sets[150])}
+    group = {i: i for i in range(300)}
+    for r in window_repeats.similar_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        old, new = group[r.doc_id], group[r.other_doc_id]
+        group = {i: new if g == old else g for i, g in group.items()}
+    assert len(alike) > 250
+    assert sum(group[i] == group[150] for i in alike) >= 0.99 * len(alike)
+
+
+def test_windows_kept_of_a_repetitive_text_reach_every_stretch():
+    draw, least = np.random.default_rng(5), window_repeats.LEAST
+    for share in (0.02, 0.1, 0.6, 1):
+        at = np.flatnonzero(draw.random(400) < share)
+        keys = draw.integers(0, 3, len(at)).astype(np.uint64)
+        kept = window_repeats._needed(keys, at)
+        for key in np.unique(keys):
+            every, left = (np.isin(np.arange(400), x).cumsum() for x in (at[keys == key], at[kept][keys[kept] == key]))
+            assert not ((every[least:] > every[:-least]) & (left[least:] == left[:-least])).any()
+
+
+def test_bulk_test_of_middle_tokens_matches_the_one_for_a_text():
+    draw, beside = np.random.default_rng(6), window_repeats.BESIDE
+    for share in (0.7, 0.8, 0.9, 0.95):
+        for before in (0, 10, beside):
+            common, blank = draw.random(2 * beside + 1) < share, np.arange(2 * beside + 1) < before
+            common &= ~blank
+            got = window_repeats._least_parts(common[None], blank[None])[0]
+            assert got == window_repeats._Spare(common[before:]).least(beside - before)
+
+
 @pytest.mark.parametrize("n", [52, 60, 70])
 def test_passages_with_a_changed_word_verify_from_every_token(n):
     for changed in range(n):
