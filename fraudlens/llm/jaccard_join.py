@@ -19,13 +19,15 @@ similarity of 0.8 or more. Comparing all pairs is out of the question, so:
 The matrix holds, of each node, the ``SKETCH`` smallest shingle hashes (all of
 them in a short text). Two nodes that link share at least ``least_shared`` of
 these but for a chance of ``CHANCE``, so the bound loses no link in practice;
-short texts have no such chance at all. Step 1 looks at the ``PROBE`` smallest
-hashes in the same way.
+short texts have no such chance at all. The more of a text its sketch holds, the
+less is left to chance and the more the two must share. Step 1 looks at the
+``PROBE`` smallest hashes in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -44,18 +46,38 @@ CHANCE = 1e-9
 BANDS = 8
 BINS = 32
 GROUP_SIZE = 64
+STEPS = 16
 
 
-def least_shared(size: int = SKETCH, percent: int = PERCENT, chance: float = CHANCE) -> int:
-    """Hashes that the sketches of two linked sets share, but for ``chance``."""
+@cache
+def least_shared(size: int = SKETCH, percent: int = PERCENT, chance: float = CHANCE, population: int | None = None) -> int:
+    """Hashes that the sketches of two linked sets share, but for ``chance``.
+
+    A sketch is a draw of ``size`` hashes, without replacement, from the
+    ``population``; without one, from a set of any size.
+    """
     p, tail = percent / 100, 0.0
+    common, draws = (population * percent // 100, comb(population, size)) if population else (0, 0)
     for k in range(size + 1):
-        tail += comb(size, k) * p**k * (1 - p) ** (size - k)
+        if population:
+            tail += comb(common, k) * comb(population - common, size - k) / draws
+        else:
+            tail += comb(size, k) * p**k * (1 - p) ** (size - k)
         if tail > chance:
             return k
     return size
 
 
+def _least_shared(size: int, population: Column, percent: Column | int = PERCENT) -> Column:
+    """``least_shared`` for a population larger than ``size``, rounded up to a simple multiple of it.
+
+    ``percent`` lies between the threshold and what two linked sets of equal size share.
+    """
+    populations = [None, *(-(-size * STEPS // i) for i in range(1, STEPS))]
+    least = [[least_shared(size, p, population=n) for n in populations] for p in range(PERCENT, 200 * PERCENT // (100 + PERCENT) + 1)]
+    return F.get(F.get(F.lit(least), percent - PERCENT), F.floor(size * STEPS / population).cast("int"))
+
+
 def _bands(tokens: np.ndarray) -> np.ndarray:
     """Band keys: the smallest hash of each of ``BINS`` bins, ``BINS / BANDS`` to a key."""
     spread = np.sort(mix(tokens ^ np.uint64(0x5851F42D4C957F2D)))
@@ -120,10 +142,24 @@ def _needed(size: int, smaller: bool = False) -> Column:
     """Hashes of a set's sketch of ``size`` that a linked set's sketch must hold.
 
     A link needs more of the ``smaller`` of two sets: twice the threshold over
-    one plus the threshold, instead of the threshold.
+    one plus the threshold, instead of the threshold. The other set can be larger
+    by the threshold's inverse.
     """
     exact = F.ceil(F.col("n") * (2 * PERCENT / (100 + PERCENT) if smaller else PERCENT / 100) - 1e-6)
-    return F.when(F.col("n") * 100 <= size * PERCENT, exact).otherwise(F.least(exact, F.lit(least_shared(size)))).cast("int")
+    return F.when(F.col("n") * 100 <= size * PERCENT, exact).otherwise(F.least(exact, _least_shared(size, F.col("n") * 100 / PERCENT))).cast("int")
+
+
+def _can_link(one: Column, two: Column) -> Column:
+    """Whether two nodes (``n``, ``sketch``) may link.
+
+    Sketches that hold whole sets tell for sure. Of larger sets, the sizes tell how
+    much of the larger one a link needs, and its sketch holds about as large a part.
+    """
+    n, larger = one["n"] + two["n"], F.greatest(one["n"], two["n"])
+    both = F.size(F.array_intersect(one["sketch"], two["sketch"]))
+    whole = (larger <= SKETCH) & ((100 + PERCENT) * both >= PERCENT * n)
+    percent = F.floor(100 * PERCENT * n / ((100 + PERCENT) * larger)).cast("int")
+    return whole | (larger > SKETCH) & (percent >= PERCENT) & (both >= _least_shared(SKETCH, larger, percent))
 
 
 def _known_elsewhere(tokens: DataFrame) -> DataFrame:
@@ -178,15 +214,11 @@ def _opened_pairs(nodes: DataFrame, asked: DataFrame) -> DataFrame:
     matrix = asking.select("token", "smaller", F.col("component").alias("other"), "part", F.col("members").alias("other_members")).distinct()
     apart = "(members < other_members OR members = other_members AND component < other)"
     found = asking.drop("part").withColumnRenamed("smaller", "own").join(matrix, "token").where(f"{apart} AND (own OR smaller)").select("node", "other", "part").distinct()
-    both = "size(array_intersect(sketch, m.sketch))"
-    whole = f"n <= {SKETCH} AND m.n <= {SKETCH} AND {100 + PERCENT} * {both} >= {PERCENT} * (n + m.n)"
-    likely = f"greatest(n, m.n) > {SKETCH} AND 100 * least(n, m.n) >= {PERCENT} * greatest(n, m.n) AND {both} >= need"
     return (
-        found.join(nodes.select("node", "n", "sketch", _needed(SKETCH).alias("need")), "node")
+        found.join(nodes.select("node", F.struct("n", "sketch").alias("own"), _needed(SKETCH).alias("need")), "node")
         .join(groups.withColumnRenamed("component", "other"), ["other", "part"])
-        .where("size(array_intersect(sketch, tokens)) >= need")
-        .select("node", F.explode(F.expr(f"transform(filter(held, m -> {whole} OR {likely}), m -> m.node)")).alias("b"))
-        .select(F.col("node").alias("a"), "b")
+        .where("size(array_intersect(own.sketch, tokens)) >= need")
+        .select(F.col("node").alias("a"), F.explode(F.filter("held", lambda m: _can_link(F.col("own"), m))["node"]).alias("b"))
     )
 
 

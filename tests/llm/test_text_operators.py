@@ -90,6 +90,24 @@ def test_families_of_near_copies_match_brute_force(spark):
     assert got == best
 
 
+def test_texts_well_below_the_similarity_are_rarely_compared(spark):
+    """Of a family at about 0.6, few pairs but those at 0.8 or more are left for a comparison of whole texts."""
+    rows = []
+    for i in range(40):
+        words = prose(400, 50).split()
+        for place in random.Random(i // 2).sample(range(0, 400, 10), 9):
+            words[place] = f"edit{i // 2}"
+        words[5] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    rows.append((50, rows[4][1]))
+    texts = spark.createDataFrame(rows, "id long, text string")
+    nodes = texts.mapInArrow(jaccard_join._sketch, "node long, n long, sketch array<long>, bands array<long>").withColumn("component", F.col("node"))
+    pairs = jaccard_join._opened_pairs(nodes, written(jaccard_join._asked(nodes).withColumn("component", F.col("node")), "asked"))
+    found = {tuple(sorted(p)) for p in pairs.collect()}
+    assert found >= {(i, i + 1) for i in range(0, 40, 2)} | {(4, 50), (5, 50)}
+    assert len(found) < 200, "of 820 pairs"
+
+
 def test_repeated_lines(spark):
     line = prose(20, 9)
     rows = [(1, f"{line}\nfirst own line here"), (2, f"  {line.upper()} \n\nsecond own text"), (3, line.replace("ka", "ku", 1)), (4, None), (5, "\n \n"), (6, "ab\nab")]
