weekly_feature_drift: count each week's values in the first pass

Symptom: The payments were read and counted several times to get the number of values per week.
Evidence: The first pass only listed the weeks; the query's result then grouped all values again, twice, for the sizes of the first and of each later week.
Fix: The first pass counts every feature's values per week as well, one row a week, so the result reads the payments no more.
Effect: at 1 GB of input CPU 1876 -> 1162 s, shuffle 8.85 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.79 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1141 -> 1141 MB; at 6 GB of input CPU 7944 -> 5428 s, shuffle 35.59 -> 28.53 GB, spill 10.42 -> 5.86 GB, read 19.25 -> 14.04 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1346 -> 912 s, shuffle 8.06 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.79 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -4,11 +4,11 @@ The distance between two weeks is the two-sample Kolmogorov-Smirnov statistic:
 the greatest difference between their cumulative shares. It is exact, needs no
 bins and does not depend on a feature's scale.
 
-Rows are counted per feature, week and distinct value first. Each later week's
-counts then stand beside the first week's in one table, and a single pass of
-running totals over all features and weeks gives both cumulative shares at
-every value. The totals are taken over ranges of values, so neither a week nor
-a feature is handled by one task.
+A first pass counts each week's values. Rows are then counted per feature, week
+and distinct value. Each later week's counts stand beside the first week's in
+one table, and a single pass of running totals over all features and weeks gives
+both cumulative shares at every value. The totals are taken over ranges of
+values, so neither a week nor a feature is handled by one task.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ def weekly_drift(df: DataFrame, features=FEATURES, event_ts: str = "txn_ts") ->
     0 to 1, NULL when either week has no values.
     """
     feats = list(features)
-    weeks = df.select(week_start(event_ts).alias("week_start")).distinct()
-    # One row per calendar week.
-    found = sorted(r[0] for r in weeks.collect() if r[0] is not None)
+    used = [clean(f"`{c}`") for c in feats]
+    # One row per calendar week: how many values of each feature it has.
+    sizes = df.groupBy(week_start(event_ts)).agg(F.count(F.lit(1)), *[F.count(v) for v in used]).collect()
+    sizes = {week: ns for week, _, *ns in sizes if week is not None}
+    found = sorted(sizes)
     later = F.array(*[F.lit(w) for w in found[1:]]).cast("array<date>")
 
-    values = df.select(week_start(event_ts).alias("week"), F.posexplode(F.array(*[clean(f"`{c}`") for c in feats])).alias("feature", "value"))
+    values = df.select(week_start(event_ts).alias("week"), F.posexplode(F.array(*used)).alias("feature", "value"))
     counts = values.filter(F.col("value").isNotNull()).groupBy("feature", "week", "value").agg(F.count(F.lit(1)).alias("n"))
     first = F.col("week") == F.lit(found[0] if found else None).cast("date")
     beside = counts.select(
@@ -52,10 +54,8 @@ def weekly_drift(df: DataFrame, features=FEATURES, event_ts: str = "txn_ts") ->
     )
     sides = beside.groupBy("feature", "week", "value").agg(F.sum("base").alias("base"), F.sum("now").alias("now"))
     running = running_totals(sides, ["feature", "week"], "value", ["base", "now"])
-    sizes = counts.groupBy("feature", "week").agg(F.sum("n").alias("n"))
-    base = sizes.filter(first).select("feature", F.col("n").alias("n_base"))
-    wanted = df.sparkSession.createDataFrame([(i, c, w) for i, c in enumerate(feats) for w in found[1:]], "feature int, name string, week date")
-    wanted = wanted.join(base, "feature", "left").join(sizes.withColumnRenamed("n", "n_week"), ["feature", "week"], "left").na.fill(0, ["n_base", "n_week"])
+    wanted = [(i, c, w, sizes[found[0]][i], sizes[w][i]) for i, c in enumerate(feats) for w in found[1:]]
+    wanted = df.sparkSession.createDataFrame(wanted, "feature int, name string, week date, n_base long, n_week long")
     apart = F.abs(guarded_ratio(F.col("cum_base").cast("double"), F.col("n_base")) - guarded_ratio(F.col("cum_now").cast("double"), F.col("n_week")))
     return (
         wanted.join(running, ["feature", "week"], "left")

@@ -42,6 +42,15 @@ def test_drift_ignores_scale_and_keeps_weeks_without_values(spark):
     assert weekly_drift(df.limit(0), ["x"]).count() == 0
 
 
+def test_drift_does_not_read_the_payments_again_for_its_sizes(spark, out):
+    rows = [(at(1), 1.0, None), (at(1), 1.0, None), (None, 5.0, 1.0), (at(170), float("nan"), 2.0), (at(171), 3.0, None), (at(400), 1.0, 2.0)]
+    spark.createDataFrame(rows, "txn_ts timestamp, x double, y double").write.parquet(out)
+    drift = weekly_drift(spark.read.parquet(out), ["x", "y"])
+    assert not [f for f in drift.inputFiles() if out in f]
+    got = {(str(r.week_start), r.feature): (r.n_base, r.n_week, r.ks) for r in drift.collect()}
+    assert got == {("2026-03-08", "x"): (2, 1, 1.0), ("2026-03-15", "x"): (2, 1, 0.0), ("2026-03-08", "y"): (0, 1, None), ("2026-03-15", "y"): (0, 1, None)}
+
+
 def test_queue_takes_each_id_once_by_its_latest_rows(spark):
     rows = [(1, at(0), 9.0), (1, at(30), 1.0), (1, at(30), 2.0), (2, at(25), 2.0), (3, at(26), 5.0), (4, at(27), None), (5, at(1), float("nan")), (6, at(2), 0.0)]
     df = spark.createDataFrame(rows, "id long, load_ts timestamp, V1 double")
